@@ -18,10 +18,13 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     """Add ``name`` = 1-based position of each row in ``order`` over the whole table."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The partitioned rows are checkpointed (written to the checkpoint folder)
+    # so that the counts and the numbering read the very same partitions.
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("__pid").cast("long"), 33)))
+                          - F.shiftleft(F.col("__pid").cast("long"), 33))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
