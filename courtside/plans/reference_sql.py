@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file in this folder is one query over the input tables,
 registered as views under their table names.  Report queries start from the
 scored rows, so their files may use the shared ``WITH`` clauses in
-``scored_rows.sql``; ``{scored}`` in a file marks where they go.
+``scored_rows.sql`` (men) or ``women_rows.sql`` (women); ``{scored}`` and
+``{women}`` in a file mark where they go.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ def _text(name: str) -> str:
 def statement(name: str) -> str:
     """The complete DuckDB statement for ``name``."""
     body = _text(name)
-    if "{scored}" in body:
-        body = body.replace("{scored}", _text("scored_rows").strip().rstrip(";"))
+    for mark, shared in (("{scored}", "scored_rows"), ("{women}", "women_rows")):
+        if mark in body:
+            body = body.replace(mark, _strip_comments(_text(shared)))
     return body
 
 
+def _strip_comments(text: str) -> str:
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def all_queries() -> dict[str, str]:
-    names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "scored_rows")
+    names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in ("scored_rows", "women_rows"))
     return {n: statement(n) for n in names}
