@@ -13,7 +13,8 @@ from courtside.plans import players
 from courtside.plans.build import scored_table
 
 PLAYER = players.PLAYER
-WON_FINAL = (F.col("round") == "F") & (F.col("result") == "winner")
+def won_final() -> Column:
+    return (F.col("round") == "F") & (F.col("result") == "winner")
 
 
 def grid_tournament(c: str = "tourney_name") -> Column:
@@ -25,12 +26,12 @@ def grid_tournament(c: str = "tourney_name") -> Column:
 
 def finish_cells(scored: DataFrame, min_titles: int = config.FINISH_GRID_MIN_TITLES) -> DataFrame:
     """(name, tournament, season) -> deepest finish per edition, joined with '/'."""
-    champions = (scored.groupBy("name").agg(F.count_if(WON_FINAL).alias("titles"))
+    champions = (scored.groupBy("name").agg(F.count_if(won_final()).alias("titles"))
                  .where(F.col("titles") >= min_titles).select("name"))
     rows = scored.join(champions, "name", "left_semi")
     events = (rows.groupBy("name", "tourney_id")
               .agg(F.min("tourney_name").alias("tourney_name"), F.min("date").alias("date"),
-                   F.max(WON_FINAL.cast("int")).alias("won"), F.max("round_ord").alias("deepest")))
+                   F.max(won_final().cast("int")).alias("won"), F.max("round_ord").alias("deepest")))
     finish = F.when(F.col("won") == 1, F.lit("W")).otherwise(
         label_from(config.GRID_FINISH_LABELS, "deepest"))
     events = events.select("name", "tourney_id", "date",
@@ -68,7 +69,7 @@ def season_totals(scored: DataFrame, match_count: bool) -> DataFrame:
     for t, c in config.TOURNAMENT_COLUMNS.items():
         at = F.col("tourney_name") == t
         aggs += [F.max(F.when(at, F.col("round_ord"))).alias(f"__{c}_deep"),
-                 F.max(F.when(at, WON_FINAL.cast("int"))).alias(f"__{c}_won"),
+                 F.max(F.when(at, won_final().cast("int"))).alias(f"__{c}_won"),
                  F.count_if(at).alias(f"__{c}_n")]
     return rows.groupBy(*PLAYER, "season").agg(*aggs)
 
