@@ -4,7 +4,8 @@
 Here rows are range-partitioned on the sort key instead, numbered inside each
 partition, and shifted by the row counts of the earlier partitions (one small
 row per partition, broadcast).  The result equals the global row number
-whenever the sort key is a total order.
+whenever the sort key is a total order.  When only uniqueness and order
+matter, ``ordered_ids`` skips the counting pass.
 """
 
 from __future__ import annotations
@@ -34,6 +35,22 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
             .drop("__pid", "__local", "__offset"))
 
 
+def ordered_ids(df: DataFrame, order: list[Column], name: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a unique bigint that increases with ``order`` (values have gaps).
+
+    Range partitions are ordered and each is sorted on ``order``, so the
+    partition id in the high bits and the position inside the partition in
+    the low bits (what ``monotonically_increasing_id`` yields) follow the
+    sort.  A recomputed partition holds the same rows in the same order when
+    ``order`` is total, so the ids are stable across task retries.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn(name, F.monotonically_increasing_id()))
+
+
 def competition_rank(df: DataFrame, value: str, name: str = "rank",
                      partition: list[str] | None = None) -> DataFrame:
     """``name`` = 1 + number of rows (in the same partition) with a greater ``value``.

@@ -70,6 +70,8 @@ def attach_player_bio(spark: SparkSession, root: str) -> DataFrame:
         "country")
 
 
-def merged_registry_of(t: Inputs) -> DataFrame:
-    xw = ingest.crosswalk(t.secondary_feed, t.secondary_registry, t.player_registry)
-    return ingest.merged_registry(t.player_registry, t.secondary_registry, xw)
+def merged_registry_of(t: Inputs, xwalk: DataFrame | None = None) -> DataFrame:
+    """The merged men's registry; pass ``xwalk`` to reuse a crosswalk already built."""
+    if xwalk is None:
+        xwalk = ingest.crosswalk(t.secondary_feed, t.secondary_registry, t.player_registry)
+    return ingest.merged_registry(t.player_registry, t.secondary_registry, xwalk)

@@ -87,7 +87,7 @@ def build(spark: SparkSession, root: str) -> dict[str, str]:
     coefficients = spark.read.parquet(paths["win_curve_fit"])
     publish(curve(rates, coefficients).coalesce(1), paths["points_curve"])
     points = spark.read.parquet(paths["points_curve"])
-    registry = bio.merged_registry_of(ranks.t)
+    registry = bio.merged_registry_of(ranks.t, ranks.xwalk)
     scored = bio.attach_bio(score(s.results, points), registry, ranks.t.player_notes,
                             ranks.t.country_names)
     publish(scored.select(*SCORED_COLUMNS), paths["scored"], partition_by=["tourney_name"])

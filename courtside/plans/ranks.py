@@ -11,7 +11,7 @@ from courtside.functions.columns import (
     canonical_tournament, full_name, parse_mdy, parse_yyyymmdd, round_ordinal, season_of,
 )
 from courtside.operators.asof import first_on_or_after, latest_on_or_before
-from courtside.operators.numbering import global_row_number
+from courtside.operators.numbering import ordered_ids
 from courtside.plans import ingest
 from courtside.plans.inputs import Inputs
 
@@ -118,15 +118,14 @@ def canonical(resolved: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Fixed event names, round ordinals, one row per (tourney_id, match_num), match_seq.
 
     Copies of a match agree in every column, so keeping any one per key is
-    exact.  ``match_seq`` numbers matches by (date, round_ord, tourney_id,
-    match_num) across the whole table.
+    exact.  ``match_seq`` is unique and increases with (date, round_ord,
+    tourney_id, match_num) across the whole table; its values have gaps.
     """
     one = (resolved.withColumn("tourney_name", canonical_tournament("tourney_name"))
            .withColumn("round_ord", round_ordinal("round"))
            .dropDuplicates(["tourney_id", "match_num"]))
-    seq = global_row_number(one, [F.col("date").asc(), F.col("round_ord").asc(),
-                                  F.col("tourney_id").asc(), F.col("match_num").asc()],
-                            "match_seq")
+    seq = ordered_ids(one, [F.col("date").asc(), F.col("round_ord").asc(),
+                            F.col("tourney_id").asc(), F.col("match_num").asc()], "match_seq")
     return seq.select(*CANONICAL_COLUMNS, *(extra or []))
 
 
@@ -191,8 +190,9 @@ def resolve_match_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonicalize_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical men's slam matches: one per (event, match number)."""
-    return MenRanks(spark, root).canonical()
+    """Canonical men's slam matches: one per (event, match number), as stored by the build."""
+    from courtside.plans.build import canonical_table
+    return canonical_table(spark, root)
 
 
 def missing_rank_audit(canon: DataFrame) -> DataFrame:

@@ -32,6 +32,16 @@ def _strip_comments(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+# Columns whose values a query leaves free, with only their order fixed: a
+# statement numbers them 1..n, so they are compared by rank, not by value.
+ORDER_ONLY_COLUMNS = {"canonicalize_matches": "match_seq", "prepare_women_tour": "match_seq"}
+
+
 def all_queries() -> dict[str, str]:
     names = sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in ("scored_rows", "women_rows"))
     return {n: statement(n) for n in names}
+
+
+def exact_queries() -> dict[str, str]:
+    """The statements whose every value is fixed, so results compare as they are."""
+    return {n: q for n, q in all_queries().items() if n not in ORDER_ONLY_COLUMNS}

@@ -122,8 +122,9 @@ class MenScoring:
     """Canonical matches -> sides -> curve -> scores for the men's tour."""
 
     def __init__(self, spark: SparkSession, root: str, canonical: DataFrame | None = None):
-        self.ranks = MenRanks(spark, root)
-        self.canonical = canonical if canonical is not None else self.ranks.canonical()
+        if canonical is None:
+            canonical = MenRanks(spark, root).canonical()
+        self.canonical = canonical
         self.results = mirror(self.canonical)
         self.rates = win_rates(self.results)
         self.coefficients = fit(self.rates)

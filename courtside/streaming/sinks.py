@@ -24,16 +24,16 @@ def _parts(spark: SparkSession, root: str) -> list[str]:
                   if st.getPath().getName().startswith("batch="))
 
 
-class KeyedAppendSink:
-    """Append rows whose key is not stored yet; each key keeps its first row.
+class AppendSink:
+    """Append each batch's rows as one published part named by the batch id.
 
-    Right for feeds whose copies of a key are identical: the table ends with
-    one row per key, whatever the batching.
+    The stream deduplicates keys in its state store before this sink, so a
+    batch only ever holds keys the table lacks; the sink never reads the
+    stored table back, and its cost follows the batch, not the table.
     """
 
-    def __init__(self, root: str, keys: list[str], columns: list[str]):
+    def __init__(self, root: str, columns: list[str]):
         self.root = root.rstrip("/")
-        self.keys = keys
         self.columns = columns
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -47,11 +47,7 @@ class KeyedAppendSink:
         target = f"{self.root}/batch={batch_id:012d}"
         if is_published(spark, target):
             return
-        rows = batch.select(*self.columns).dropDuplicates(self.keys)
-        stored = self.read(spark)
-        if stored is not None:
-            rows = rows.join(stored.select(*self.keys), self.keys, "left_anti")
-        publish(rows, target, staging_dir=f"{self.root}/_staging")
+        publish(batch.select(*self.columns), target, staging_dir=f"{self.root}/_staging")
 
 
 class VersionSink:
@@ -73,8 +69,24 @@ class VersionSink:
         append_log_entry(spark, f"{self.root}/_log", batch_id + 1, name)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Deduplication without a watermark keeps every key, so the state must
+    live on disk rather than in executor memory.  The provider is recorded in
+    the checkpoint on the first run, and a restart keeps it.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``sink``, then stop."""
+    use_disk_state(stream.sparkSession)
     query = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
