@@ -47,6 +47,28 @@ def test_running_sum_orders_within_a_date_and_keeps_null_series(spark):
             assert got[i] == pytest.approx(total)
 
 
+def test_running_sum_over_several_bucket_columns_with_nulls(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        rows.append((rnd.choice(["a", "b", None]), rnd.randint(1, 3), rnd.choice([1, 2, None]),
+                     rnd.choice(["x", "y"]), i, float(rnd.randint(-4, 9))))
+    df = spark.createDataFrame(rows, "s string, d int, r int, t string, i int, v double")
+    out = running_sum(df, ["s"], ["d", "r", "t"], [F.col("i").asc()], "v", "run").collect()
+    got = {r["i"]: r["run"] for r in out}
+    assert len(got) == len(rows)
+
+    def order(row):
+        s_, d, r, t, i, v = row
+        return (d, r is not None, r or 0, t, i)
+
+    for series in ["a", "b", None]:
+        total = 0.0
+        for row in sorted([r for r in rows if r[0] == series], key=order):
+            total += row[5]
+            assert got[row[4]] == pytest.approx(total)
+
+
 def test_seven_wins_on_one_date_get_seven_totals(spark):
     rows = [("p", "2020-01-01", o, 10.0) for o in range(1, 8)]
     df = spark.createDataFrame(rows, "s string, d string, o int, v double").withColumn("d", F.to_date("d"))
