@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside import config
@@ -39,24 +39,32 @@ def file_counts(feed: DataFrame) -> DataFrame:
 RULES = ["bad_date", "missing_id", "self_match", "bad_round", "duplicate"]
 
 
-def validate(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate(feed: DataFrame, salts: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a feed into (valid rows, quarantined rows with a reason).
 
     The reason is the first failing rule: bad_date, missing_id, self_match,
-    bad_round, then duplicate - every exact copy after the first.  Copies are
-    found by grouping on all columns, so each group holds one row's copies.
+    bad_round, then duplicate - every exact copy after the first.  Copies
+    are counted by grouping on all columns plus a salt (the row's position
+    modulo ``salts``, by default the shuffle partition count), so a row
+    repeated across a large share of the feed is counted and expanded back in
+    many tasks, not one.  The first copy is copy 1 of the smallest salt;
+    copies are identical, so which one is kept does not matter.
     """
     cols = feed.columns
+    n = salts or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reason = (F.when(parse_yyyymmdd("tourney_date").isNull(), F.lit("bad_date"))
               .when(F.col("winner_id").isNull() | F.col("loser_id").isNull(), F.lit("missing_id"))
               .when(F.col("winner_id") == F.col("loser_id"), F.lit("self_match"))
               .when(~F.coalesce(F.col("round").isin(config.ROUNDS), F.lit(False)), F.lit("bad_round")))
-    grouped = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).withColumn("__rule", reason)
+    salted = feed.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(n)))
+    grouped = (salted.groupBy(*cols, "__salt").agg(F.count(F.lit(1)).alias("__copies"))
+               .withColumn("__first_salt", F.min("__salt").over(Window.partitionBy(*cols)))
+               .withColumn("__rule", reason))
     rows = grouped.select(
-        *cols, "__rule",
+        *cols, "__rule", "__salt", "__first_salt",
         F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))
-    rows = rows.withColumn("reason", F.coalesce(
-        F.col("__rule"), F.when(F.col("__copy") > 1, F.lit("duplicate"))))
+    repeat = (F.col("__salt") != F.col("__first_salt")) | (F.col("__copy") > 1)
+    rows = rows.withColumn("reason", F.coalesce(F.col("__rule"), F.when(repeat, F.lit("duplicate"))))
     valid = rows.where(F.col("reason").isNull()).select(*cols)
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         "tourney_id", "match_num", "ingested_at", "reason")

@@ -30,6 +30,20 @@ def test_validate_routes_each_row_to_its_first_failing_rule(spark):
     assert valid.count() == 1
 
 
+def test_validate_keeps_one_copy_of_a_row_repeated_across_partitions_and_salts(spark):
+    schema = ("tourney_id string, match_num int, tourney_date int, winner_id long, loser_id long, "
+              "round string, ingested_at timestamp")
+    t = dt.datetime(2021, 5, 1)
+    hot = ("h", 7, 20210501, 5, 6, "SF", t)
+    nulls = ("n", None, 20210501, 5, 6, "QF", None)
+    rows = [hot] * 500 + [nulls] * 3 + [("k", 1, 20210501, 5, 6, "F", t)]
+    feed = spark.createDataFrame(rows, schema).repartition(4)
+    valid, bad = quality.validate(feed, salts=3)
+    got = sorted((r["tourney_id"], r["reason"]) for r in bad.collect())
+    assert got == [("h", "duplicate")] * 499 + [("n", "duplicate")] * 2
+    assert sorted(r["tourney_id"] for r in valid.collect()) == ["h", "k", "n"]
+
+
 def test_upsert_converges_for_any_batching_and_rerun(spark, scratch):
     feed = small_feed(spark).select(*quality.UPSERT_COLUMNS)
     expected = sorted(map(tuple, feed.dropDuplicates(["tourney_id", "match_num"]).collect()))
