@@ -41,15 +41,54 @@ def event_dates(matches: DataFrame) -> DataFrame:
     return matches.groupBy("tourney_id").agg(F.min("date").alias("date"))
 
 
-def snapshot_calendar(matches: DataFrame, official: DataFrame) -> DataFrame:
+def snapshot_calendar(matches: DataFrame, official: DataFrame,
+                      events: DataFrame | None = None) -> DataFrame:
     """Each event with the latest official issue on or before its start date."""
-    events = event_dates(matches)
+    events = events if events is not None else event_dates(matches)
     asof = latest_on_or_before(events, "date", official.where(F.col("ranking_date").isNotNull()),
                                "ranking_date", "snapshot_date")
     return (events.join(asof, "date", "left")
             .select("tourney_id", "date", "snapshot_date", F.lit("official").alias("source")))
 
 
+def issue_ranks(official: DataFrame) -> DataFrame:
+    """(issue date, name) -> the best rank of that name in that issue."""
+    return (official.where(F.col("name").isNotNull() & F.col("ranking_date").isNotNull())
+            .groupBy("ranking_date", "name").agg(F.min("rank").alias("rank")))
+
+
+def elo_serving(name_rankings: DataFrame, events: DataFrame,
+                max_days: int = config.ELO_MAX_LEAD_DAYS) -> DataFrame:
+    """Elo list rows with ``event_date``: the first event date on or after the issue, within reach."""
+    elo = legacy_rankings(name_rankings, "elo")
+    nxt = first_on_or_after(elo, "ranking_date", events, "date", "event_date")
+    serve = nxt.where(F.datediff("event_date", "ranking_date") <= max_days)
+    return elo.join(serve, "ranking_date")
+
+
+def date_ranks(official: DataFrame, name_rankings: DataFrame | None, events: DataFrame) -> DataFrame:
+    """(event date, name) -> the snapshot rank and the Elo rank that an event of that date takes.
+
+    Both depend on the event only through its start date: the snapshot is
+    the latest official issue on or before it, and Elo lists serve the
+    first event date after them (no ``name_rankings``: no Elo ranks).  Keying by date instead of by event keeps
+    an issue from being copied once per event it serves, however many
+    editions share a date.
+    """
+    dates = events.select("date").distinct()
+    asof = latest_on_or_before(dates, "date", official.where(F.col("ranking_date").isNotNull()),
+                               "ranking_date", "snapshot_date")
+    best = issue_ranks(official)
+    snap = (asof.join(best, asof["snapshot_date"] == best["ranking_date"])
+            .select("date", "name", F.col("rank").alias("snap_rank")))
+    if name_rankings is None:
+        return snap.withColumn("elo_rank", F.lit(None).cast("int"))
+    elo = (elo_serving(name_rankings, events).where(F.col("name").isNotNull())
+           .groupBy(F.col("event_date").alias("date"), "name")
+           .agg(F.min("rank").alias("elo_rank")))
+    return snap.join(elo, ["date", "name"], "full")
+
+
 def snapshot_rows(official: DataFrame, calendar: DataFrame) -> DataFrame:
     """Official ranking rows attached to every event their issue serves."""
     cal = calendar.select("tourney_id", F.col("snapshot_date").alias("ranking_date"))
@@ -66,11 +105,8 @@ def snapshot_ranks(official: DataFrame, calendar: DataFrame) -> DataFrame:
 def elo_rows(name_rankings: DataFrame, events: DataFrame,
              max_days: int = config.ELO_MAX_LEAD_DAYS) -> DataFrame:
     """Elo list rows attached to the slam events that follow their issue."""
-    elo = legacy_rankings(name_rankings, "elo")
-    nxt = first_on_or_after(elo, "ranking_date", events, "date", "event_date")
-    serve = nxt.where(F.datediff("event_date", "ranking_date") <= max_days)
     ev = events.select("tourney_id", F.col("date").alias("event_date"))
-    return (elo.join(serve, "ranking_date").join(ev, "event_date")
+    return (elo_serving(name_rankings, events, max_days).join(ev, "event_date")
             .select("tourney_id", "name", "rank", "country_name"))
 
 
@@ -80,25 +116,23 @@ def elo_ranks(name_rankings: DataFrame, events: DataFrame) -> DataFrame:
             .agg(F.min("rank").alias("rank"), F.min("country_name").alias("country_name")))
 
 
-def resolve_ranks(matches: DataFrame, snapshots: DataFrame, elo: DataFrame | None,
+def resolve_ranks(matches: DataFrame, events: DataFrame, lookup: DataFrame,
                   keep_feed_ranks: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Per side: seed, else feed rank, else snapshot rank, else Elo rank.
 
-    Each lookup holds at most one rank per (event, name), so no match row is
-    multiplied.  With ``keep_feed_ranks`` the seed-or-feed ranks are kept as
+    ``lookup`` is ``date_ranks`` (or any table of date, name, snap_rank,
+    elo_rank with one row per date and name), so no match row is multiplied;
+    each match finds it through its event's start date from ``events``.  With
+    ``keep_feed_ranks`` the seed-or-feed ranks are kept as
     ``winner_feed_rank`` and ``loser_feed_rank`` for auditing.
     """
-    out = matches
+    out = matches.join(events.select("tourney_id", F.col("date").alias("__event_date")),
+                       "tourney_id", "left")
     for side in ("winner", "loser"):
-        snap = snapshots.select("tourney_id", F.col("name").alias(f"{side}_name"),
-                                F.col("rank").alias(f"__{side}_snap"))
-        out = out.join(snap, ["tourney_id", f"{side}_name"], "left")
-        if elo is not None:
-            e = elo.select("tourney_id", F.col("name").alias(f"{side}_name"),
-                           F.col("rank").alias(f"__{side}_elo"))
-            out = out.join(e, ["tourney_id", f"{side}_name"], "left")
-        else:
-            out = out.withColumn(f"__{side}_elo", F.lit(None).cast("int"))
+        lk = lookup.select(F.col("date").alias("__event_date"), F.col("name").alias(f"{side}_name"),
+                           F.col("snap_rank").alias(f"__{side}_snap"),
+                           F.col("elo_rank").alias(f"__{side}_elo"))
+        out = out.join(lk, ["__event_date", f"{side}_name"], "left")
         out = out.withColumn(f"{side}_feed_rank", F.coalesce(f"{side}_seed", f"{side}_rank"))
         out = out.withColumn(f"{side}_rank", F.coalesce(f"{side}_feed_rank", f"__{side}_snap",
                                                          f"__{side}_elo").cast("int"))
@@ -114,16 +148,23 @@ CANONICAL_COLUMNS = ["tourney_id", "tourney_name", "date", "match_num", "match_s
                      "round_ord", "score"]
 
 
+def one_per_match(matches: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """One row per (tourney_id, match_num), or per ``key``.
+
+    Copies of a match agree in every column, so keeping any one per key is
+    exact, and deduplicating before rank resolution equals doing it after.
+    """
+    return matches.dropDuplicates(key or ["tourney_id", "match_num"])
+
+
 def canonical(resolved: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Fixed event names, round ordinals, one row per (tourney_id, match_num), match_seq.
 
-    Copies of a match agree in every column, so keeping any one per key is
-    exact.  ``match_seq`` is unique and increases with (date, round_ord,
-    tourney_id, match_num) across the whole table; its values have gaps.
+    ``match_seq`` is unique and increases with (date, round_ord, tourney_id,
+    match_num) across the whole table; its values have gaps.
     """
-    one = (resolved.withColumn("tourney_name", canonical_tournament("tourney_name"))
-           .withColumn("round_ord", round_ordinal("round"))
-           .dropDuplicates(["tourney_id", "match_num"]))
+    one = one_per_match(resolved.withColumn("tourney_name", canonical_tournament("tourney_name"))
+                        .withColumn("round_ord", round_ordinal("round")))
     seq = ordered_ids(one, [F.col("date").asc(), F.col("round_ord").asc(),
                             F.col("tourney_id").asc(), F.col("match_num").asc()], "match_seq")
     return seq.select(*CANONICAL_COLUMNS, *(extra or []))
@@ -140,17 +181,27 @@ class MenRanks:
         self.secondary = ingest.secondary_slam_matches(t.secondary_feed)
         self.merged = ingest.merged_matches(self.primary, self.secondary, self.xwalk)
         self.official = official_rankings(t.ranking_feed, t.player_registry)
-        self.calendar = snapshot_calendar(self.merged, self.official)
         self.events = event_dates(self.merged)
-        self.snapshots = snapshot_ranks(self.official, self.calendar)
-        self.elo = elo_ranks(t.name_rankings, self.events)
+        self.calendar = snapshot_calendar(self.merged, self.official, self.events)
+        self.date_ranks = date_ranks(self.official, t.name_rankings, self.events)
+
+    @property
+    def snapshots(self) -> DataFrame:
+        """(event, name, rank) from the issue serving each event."""
+        return snapshot_ranks(self.official, self.calendar)
+
+    @property
+    def elo(self) -> DataFrame:
+        """(event, name, rank, country) from the Elo lists serving each event."""
+        return elo_ranks(self.t.name_rankings, self.events)
 
     def resolved(self, keep_feed_ranks: bool = False) -> DataFrame:
-        return resolve_ranks(self.merged, self.snapshots, self.elo, keep_feed_ranks)
+        return resolve_ranks(self.merged, self.events, self.date_ranks, keep_feed_ranks)
 
     def canonical(self, extra: list[str] | None = None) -> DataFrame:
         keep = bool(extra)
-        return canonical(self.resolved(keep_feed_ranks=keep), extra)
+        one = one_per_match(self.merged)
+        return canonical(resolve_ranks(one, self.events, self.date_ranks, keep), extra)
 
 
 # Jobs ---------------------------------------------------------------------------------------
@@ -213,18 +264,26 @@ def audit_missing_ranks(spark: SparkSession, root: str) -> DataFrame:
     return missing_rank_audit(canon)
 
 
-def conflicts(rows: DataFrame, source: str) -> DataFrame:
-    return (rows.where(F.col("name").isNotNull()).groupBy("tourney_id", "name")
+def conflicts(rows: DataFrame, source: str, key: str = "tourney_id") -> DataFrame:
+    """(key, name) pairs of ``rows`` with more than one distinct rank."""
+    return (rows.where(F.col("name").isNotNull()).groupBy(key, "name")
             .agg(F.count_distinct("rank").alias("n_ranks"), F.min("rank").alias("min_rank"),
                  F.max("rank").alias("max_rank"))
             .where(F.col("n_ranks") > 1)
-            .select(F.lit(source).alias("source"), "tourney_id", "name", "n_ranks",
-                    "min_rank", "max_rank"))
+            .select(F.lit(source).alias("source"), key, "name", "n_ranks", "min_rank", "max_rank"))
 
 
 def rank_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """(source, event, name) for which a rank source lists more than one rank."""
+    """(source, event, name) for which a rank source lists more than one rank.
+
+    Conflicts are found per issue date (official) or per served event date
+    (Elo) first, and only the conflicting names are then attached to the
+    events of that date, so issues are never copied once per event.
+    """
     r = MenRanks(spark, root)
-    official = conflicts(snapshot_rows(r.official, r.calendar), "official")
-    elo = conflicts(elo_rows(r.t.name_rankings, r.events), "elo")
-    return official.unionByName(elo)
+    cal = r.calendar.select("tourney_id", F.col("snapshot_date").alias("ranking_date"))
+    official = conflicts(r.official, "official", "ranking_date").join(cal, "ranking_date")
+    ev = r.events.select("tourney_id", F.col("date").alias("event_date"))
+    elo = conflicts(elo_serving(r.t.name_rankings, r.events), "elo", "event_date").join(ev, "event_date")
+    cols = ["source", "tourney_id", "name", "n_ranks", "min_rank", "max_rank"]
+    return official.select(*cols).unionByName(elo.select(*cols))

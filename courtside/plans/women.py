@@ -50,14 +50,14 @@ class WomenTour:
         self.t = t
         self.matches = women_slam_rows(t.women_feed)
         self.official = ranks.official_rankings(t.women_rankings, t.women_registry)
-        self.calendar = ranks.snapshot_calendar(self.matches, self.official)
-        self.snapshots = ranks.snapshot_ranks(self.official, self.calendar)
+        self.events = ranks.event_dates(self.matches)
+        self.date_ranks = ranks.date_ranks(self.official, None, self.events)
 
     def canonical(self) -> DataFrame:
         """One row per (original id, match number), numbered under the repaired ids."""
-        resolved = ranks.resolve_ranks(self.matches, self.snapshots, None, carry=["orig_id"])
-        one = resolved.dropDuplicates(["orig_id", "match_num"]).drop("orig_id")
-        return ranks.canonical(one)
+        one = ranks.one_per_match(self.matches, ["orig_id", "match_num"])
+        resolved = ranks.resolve_ranks(one, self.events, self.date_ranks)
+        return ranks.canonical(resolved)
 
 
 def women_bio(scored: DataFrame, registry: DataFrame) -> DataFrame:
