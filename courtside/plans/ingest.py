@@ -80,19 +80,18 @@ def crosswalk(secondary_feed: DataFrame, secondary_registry: DataFrame,
 
     primary = primary_names(player_registry).where(F.col("name").isNotNull()) \
         .groupBy("name").agg(F.min("player_id").alias("primary_id"))
-    max_id = player_registry.agg(F.max("player_id").alias("max_id"))
+    max_id = player_registry.select(F.max("player_id")).scalar()
 
     first_of_name = ids.where(F.col("name").isNotNull()).groupBy("name") \
         .agg(F.min("secondary_id").alias("first_id"))
     numbered = global_row_number(ids, [F.col("secondary_id").asc()], "p")
     out = (numbered.join(first_of_name, "name", "left")
-           .join(primary, "name", "left")
-           .crossJoin(F.broadcast(max_id)))
+           .join(primary, "name", "left"))
     is_first = F.col("secondary_id") == F.col("first_id")
     matched = F.coalesce(is_first & F.col("primary_id").isNotNull(), F.lit(False))
     return out.select(
         "secondary_id", "name",
-        F.when(matched, F.col("primary_id")).otherwise(F.col("max_id") + F.col("p")).alias("player_id"),
+        F.when(matched, F.col("primary_id")).otherwise(max_id + F.col("p")).alias("player_id"),
         matched.alias("matched"),
         F.coalesce(~is_first & F.col("primary_id").isNotNull(), F.lit(False)).alias("lost"))
 

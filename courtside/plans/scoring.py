@@ -3,7 +3,7 @@ per-side points with round bonuses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import config
@@ -73,6 +73,12 @@ def fit(rates: DataFrame) -> DataFrame:
     return fitted
 
 
+def fitted_rate(coefficients: DataFrame, rank: Column) -> Column:
+    """b0 + b1*rank + b2*sqrt(rank), the coefficients read as scalar subqueries of their one row."""
+    b0, b1, b2 = (coefficients.select(c).scalar() for c in ("b0", "b1", "b2"))
+    return b0 + b1 * rank + b2 * F.sqrt(rank.cast("double"))
+
+
 def curve(rates: DataFrame, coefficients: DataFrame,
           max_rank: int = config.MAX_CURVE_RANK) -> DataFrame:
     """Win and loss points for every rank 1..max_rank.
@@ -82,15 +88,13 @@ def curve(rates: DataFrame, coefficients: DataFrame,
     """
     spark = rates.sparkSession
     ranks = spark.range(1, max_rank + 1).select(F.col("id").cast("int").alias("rank"))
-    fitted = (ranks.crossJoin(F.broadcast(coefficients))
-              .withColumn("fitted", F.col("b0") + F.col("b1") * F.col("rank")
-                          + F.col("b2") * F.sqrt(F.col("rank").cast("double"))))
-    ext = fitted.agg(F.min("fitted").alias("lo"), F.max("fitted").alias("hi"))
-    span = F.col("hi") - F.col("lo")
-    win_points = F.when(span > 0, 1 + 99 * (F.col("fitted") - F.col("lo")) / span).otherwise(
+    fitted = ranks.withColumn("fitted", fitted_rate(coefficients, F.col("rank")))
+    lo = fitted.select(F.min("fitted")).scalar()
+    hi = fitted.select(F.max("fitted")).scalar()
+    span = hi - lo
+    win_points = F.when(span > 0, 1 + 99 * (F.col("fitted") - lo) / span).otherwise(
         F.raise_error(F.lit("flat win-rate fit: points curve undefined")))
-    return (fitted.crossJoin(F.broadcast(ext))
-            .join(F.broadcast(rates), "rank", "left")
+    return (fitted.join(F.broadcast(rates), "rank", "left")
             .select("rank", "wins", "losses", "win_rate", "fitted",
                     win_points.alias("win_points"),
                     (-F.col("rank") / 2.0).alias("lose_points")))
@@ -173,10 +177,8 @@ def win_curve_series(spark: SparkSession, root: str) -> DataFrame:
     from courtside.plans.build import stored
     rates = stored(spark, root, "win_rates")
     coefficients = stored(spark, root, "win_curve_fit")
-    return (rates.crossJoin(F.broadcast(coefficients))
-            .select("rank", F.col("win_rate").alias("observed"),
-                    (F.col("b0") + F.col("b1") * F.col("rank")
-                     + F.col("b2") * F.sqrt(F.col("rank").cast("double"))).alias("fitted")))
+    return rates.select("rank", F.col("win_rate").alias("observed"),
+                        fitted_rate(coefficients, F.col("rank")).alias("fitted"))
 
 
 def points_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -29,3 +29,21 @@ def test_tournament_reports_prune_partitions(spark):
     from pyspark.sql import functions as F
     p = plan(scored_table(spark, root).where(F.col("tourney_name") == "Wimbledon"))
     assert "PartitionFilters: [isnotnull(tourney_name" in p
+
+
+def test_scalars_attach_without_cross_joins(spark):
+    root = str(data_dir() / "sf0.001")
+    from courtside.plans import scoring
+    from courtside.plans.build import stored
+    rates = stored(spark, root, "win_rates")
+    for df in (ingest.build_player_crosswalk(spark, root),
+               scoring.curve(rates, scoring.fit(rates)),
+               scoring.win_curve_series(spark, root)):
+        p = plan(df)
+        assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_rank_lookups_are_keyed_by_event_date(spark):
+    from courtside.plans.ranks import MenRanks
+    p = plan(MenRanks(spark, str(data_dir() / "sf0.001")).canonical())
+    assert "__event_date" in p and "rangepartitioning" in p
