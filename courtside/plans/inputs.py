@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.tables import read_table
+from courtside.sources.tables import read_table, table_path
 
 MEN_INPUTS = ["match_feed", "secondary_feed", "player_registry", "secondary_registry",
               "ranking_feed", "name_rankings", "country_names", "player_notes"]
@@ -12,14 +12,15 @@ WOMEN_INPUTS = ["women_feed", "women_registry", "women_rankings"]
 
 
 class Inputs:
-    """Lazily opened input tables under ``root`` (``<root>/<name>.parquet``)."""
+    """Lazily opened input tables under ``root``: ``<name>.parquet``, else CSV."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """The table's Parquet or CSV location (Parquet preferred)."""
+        return table_path(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

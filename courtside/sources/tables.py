@@ -21,9 +21,34 @@ from pyspark.sql import types as T
 from courtside import __version__
 
 
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where input table ``name`` lives under ``root``.
+
+    ``<name>.parquet`` (a file or folder) is preferred; otherwise CSV as
+    ``<name>.csv`` or a folder ``<name>/`` of CSV files.  With none present
+    the Parquet path is returned, so the read fails with Spark's own message.
+    """
+    base = root.rstrip("/")
+    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}.csv", f"{base}/{name}"):
+        if is_published(spark, candidate):
+            return candidate
+    return f"{base}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read input table ``name`` under ``root``: Parquet, or CSV bound by header name.
+
+    CSV files are read under their own header with the table's declared
+    schema (``courtside.sources.schemas``); a feed without a ``source_file``
+    column gets the file name in it.
+    """
+    path = table_path(spark, root, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    from courtside.sources import schemas
+    columns = schemas.columns(name)
+    glob = None if path.endswith(".csv") else "*.csv"
+    return read_csv_by_header(spark, path, columns, glob=glob)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, T.DataType],
@@ -33,12 +58,14 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, T.Data
     Every column is read as text under the file's own header and then cast
     with ``try_cast``, so a file whose columns come in another order, or that
     lacks some of them, still lands in the right columns (absent ones are
-    null).  Empty fields and ``NA`` are missing.  ``glob`` filters file names
-    (for example ``*atp_matches_*csv``); ``with_source`` adds ``source_file``.
+    null; an absent ``source_file`` is the file name).  Empty fields and
+    ``NA`` are missing; blanks around values are kept (names can end in one).  ``glob`` filters file names (for example
+    ``*_matches_*.csv``); ``with_source`` adds ``source_file``.
     """
     reader = (spark.read.option("header", True).option("nullValue", "NA")
               .option("emptyValue", None).option("enforceSchema", False)
-              .option("inferSchema", False))
+              .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if glob:
         reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     raw = reader.csv(path)
@@ -48,9 +75,11 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, T.Data
         if name in present:
             c = F.col(f"`{name}`")
             cols.append((c if isinstance(dtype, T.StringType) else c.try_cast(dtype)).alias(name))
+        elif name == "source_file":
+            cols.append(F.col("_metadata.file_name").alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    if with_source:
+    if with_source and "source_file" not in columns:
         cols.append(F.col("_metadata.file_name").alias("source_file"))
     return raw.select(*cols)
 
