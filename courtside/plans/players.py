@@ -73,12 +73,17 @@ def active_board(scored: DataFrame, since: _dt.date, without_title: bool = False
                        extra_out=["titles", "finals", "last_date"])
 
 
-def round_table(scored: DataFrame, k: int = config.TOP_K) -> DataFrame:
-    counts = scored.groupBy(*PLAYER).agg(*title_measures())
+def round_table(scored: DataFrame, k: int = config.TOP_K, keys: list[str] = PLAYER) -> DataFrame:
+    """Top ``k`` players by titles, then finals, semifinals and each earlier round.
+
+    ``keys`` is (name, dob, place): the place column (country, or the code
+    where a tour has no names) is carried to the output.
+    """
+    counts = scored.groupBy(*keys).agg(*title_measures())
     names = ["titles", *[n for n, _ in ROUND_COUNTS]]
-    order = [*[F.col(c).desc() for c in names], *[F.col(c).asc_nulls_last() for c in PLAYER]]
+    order = [*[F.col(c).desc() for c in names], *[F.col(c).asc_nulls_last() for c in keys]]
     return (top_k(counts, order, k).withColumn("birth_year", F.year("dob"))
-            .select("position", "name", "birth_year", "country", *names))
+            .select("position", "name", "birth_year", keys[2], *names))
 
 
 PROFILE = ["name", "dob", "country", "height", "hand"]

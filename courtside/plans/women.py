@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtside import config
 from courtside.functions.columns import parse_yyyymmdd
 from courtside.operators.topk import top_k, total_order
-from courtside.plans import ingest, players, ranks, scoring
+from courtside.plans import ingest, players, ranks, rivalries, scoring
 from courtside.plans.build import output_base
 from courtside.plans.inputs import WOMEN_INPUTS, Inputs
 from courtside.sources.tables import is_published, publish
@@ -119,3 +119,16 @@ def women_player_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return top.withColumn("birth_year", F.year("dob")).select(
         "position", "name", "birth_year", "ioc", "total_points", "victory_points", "bonus_points",
         "victories", "defeats", "win_pct")
+
+
+WOMEN_PLAYER = ["name", "dob", "ioc"]
+
+
+def women_round_table(spark: SparkSession, root: str) -> DataFrame:
+    """Top 25 women by slam titles, then finals, semifinals and each earlier round."""
+    return players.round_table(women_scored(spark, root), keys=WOMEN_PLAYER)
+
+
+def women_rivalries(spark: SparkSession, root: str) -> DataFrame:
+    """Women's slam rivalries with at least six meetings, walkovers left out."""
+    return rivalries.rivalry_table(women_scored(spark, root), config.RIVALRY_MIN_MEETINGS)
