@@ -1,7 +1,8 @@
 """The scored build: raw men's feeds to the stored table every report reads.
 
-Steps: slam filter of both feeds, id crosswalk and merge, rank resolution,
-canonical matches (stored), mirrored sides, win-rate fit, points curve,
+Steps: slam filter of both feeds, id crosswalk and merge, event dates and
+rank lookups by event date (stored), rank resolution, canonical matches
+(stored), mirrored sides, win-rate fit, points curve,
 scores and biography (stored, partitioned by tournament name so that a
 per-tournament report reads only its folder), and row counts per stage.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import bio, ingest
 from courtside.plans.inputs import MEN_INPUTS, Inputs
-from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks
+from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks, date_ranks
 from courtside.plans.scoring import MenScoring, curve, fit, score
 from courtside.session import work_root
 from courtside.sources.tables import input_fingerprint, is_published, publish, stored_path
@@ -73,12 +74,19 @@ def build(spark: SparkSession, root: str) -> dict[str, str]:
     """Run (or reuse) the men's scored build; returns the stored table paths."""
     base = output_base(spark, root)
     paths = {name: f"{base}/{name}"
-             for name in ("canonical_matches", "win_rates", "win_curve_fit", "points_curve", "scored",
-                          "stage_row_counts")}
+             for name in ("events", "date_ranks", "canonical_matches", "win_rates", "win_curve_fit",
+                          "points_curve", "scored", "stage_row_counts")}
     if all(is_published(spark, p) for p in paths.values()):
         return paths
     ranks = MenRanks(spark, root)
-    publish(ranks.canonical(), paths["canonical_matches"])
+    # The event dates and the (date, name) rank lookups are small and read
+    # several times (each side of a match, the as-of inputs), so they are
+    # stored once instead of being recomputed from the feeds each time.
+    publish(ranks.events, paths["events"])
+    events = spark.read.parquet(paths["events"])
+    publish(date_ranks(ranks.official, ranks.t.name_rankings, events), paths["date_ranks"])
+    lookup = spark.read.parquet(paths["date_ranks"])
+    publish(ranks.canonical(events=events, lookup=lookup), paths["canonical_matches"])
     canonical = spark.read.parquet(paths["canonical_matches"]).select(*CANONICAL_COLUMNS)
     s = MenScoring(spark, root, canonical=canonical)
     publish(s.rates.coalesce(1), paths["win_rates"])
@@ -107,7 +115,8 @@ def canonical_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the build's small stored tables: win_rates, win_curve_fit, points_curve."""
+    """One of the build's small stored tables: events, date_ranks, win_rates, win_curve_fit,
+    points_curve."""
     return spark.read.parquet(build(spark, root)[name])
 
 

@@ -198,10 +198,15 @@ class MenRanks:
     def resolved(self, keep_feed_ranks: bool = False) -> DataFrame:
         return resolve_ranks(self.merged, self.events, self.date_ranks, keep_feed_ranks)
 
-    def canonical(self, extra: list[str] | None = None) -> DataFrame:
+    def canonical(self, extra: list[str] | None = None, events: DataFrame | None = None,
+                  lookup: DataFrame | None = None) -> DataFrame:
+        """Canonical matches; ``events`` and ``lookup`` may be stored copies of
+        ``self.events`` and ``self.date_ranks``, so they are computed once."""
         keep = bool(extra)
+        events = events if events is not None else self.events
+        lookup = lookup if lookup is not None else self.date_ranks
         one = one_per_match(self.merged)
-        return canonical(resolve_ranks(one, self.events, self.date_ranks, keep), extra)
+        return canonical(resolve_ranks(one, events, lookup, keep), extra)
 
 
 # Jobs ---------------------------------------------------------------------------------------

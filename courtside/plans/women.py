@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from courtside import config
 from courtside.functions.columns import parse_yyyymmdd
 from courtside.operators.topk import top_k, total_order
-from courtside.plans import ingest, players, ranks, rivalries, scoring
+from courtside.plans import ingest, players, ranks, scoring
+from courtside.plans.rivalries import rivalry_table
 from courtside.plans.build import output_base
 from courtside.plans.inputs import WOMEN_INPUTS, Inputs
 from courtside.sources.tables import is_published, publish
@@ -131,4 +132,4 @@ def women_round_table(spark: SparkSession, root: str) -> DataFrame:
 
 def women_rivalries(spark: SparkSession, root: str) -> DataFrame:
     """Women's slam rivalries with at least six meetings, walkovers left out."""
-    return rivalries.rivalry_table(women_scored(spark, root), config.RIVALRY_MIN_MEETINGS)
+    return rivalry_table(women_scored(spark, root), config.RIVALRY_MIN_MEETINGS)
