@@ -24,16 +24,17 @@ def _parts(spark: SparkSession, root: str) -> list[str]:
                   if st.getPath().getName().startswith("batch="))
 
 
-class AppendSink:
-    """Append each batch's rows as one published part named by the batch id.
+class NewKeysSink:
+    """Append, per batch, the keys first seen in that batch (see ``first_arrivals``).
 
-    The stream deduplicates keys in its state store before this sink, so a
-    batch only ever holds keys the table lacks; the sink never reads the
-    stored table back, and its cost follows the batch, not the table.
+    Each batch's new rows are published as one part named by the batch id,
+    so a replayed batch is skipped; the sink never reads the stored table
+    back, and its cost follows the batch, not the table.
     """
 
-    def __init__(self, root: str, columns: list[str]):
+    def __init__(self, root: str, keys: list[str], columns: list[str]):
         self.root = root.rstrip("/")
+        self.keys = keys
         self.columns = columns
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -47,7 +48,8 @@ class AppendSink:
         target = f"{self.root}/batch={batch_id:012d}"
         if is_published(spark, target):
             return
-        publish(batch.select(*self.columns), target, staging_dir=f"{self.root}/_staging")
+        new = batch.where(F.col("__first_seen") == F.col("__batch_ts")).select(*self.keys, "__row.*")
+        publish(new.select(*self.columns), target, staging_dir=f"{self.root}/_staging")
 
 
 class VersionSink:

@@ -79,6 +79,26 @@ def test_stream_ingest_over_several_files_and_a_restart(spark, scratch):
     assert again.count() == final.count()
 
 
+def test_stream_ingest_keeps_keys_that_arrive_again_in_a_later_batch_once(spark, scratch):
+    feed = small_feed(spark)
+    folder = f"{scratch}/feed"
+    feed.coalesce(1).write.parquet(f"{folder}/part=1")
+    out = f"{scratch}/out"
+    first = jobs.ingest_matches(spark, folder, out).count()
+    feed.coalesce(1).write.parquet(f"{folder}/part=2")
+    final = jobs.ingest_matches(spark, folder, out)
+    assert final.count() == first
+    assert final.select("tourney_id", "match_num").distinct().count() == first
+
+
+def test_stream_dedupe_is_a_streaming_aggregation(spark, scratch):
+    rows = jobs.first_arrivals(spark.readStream.schema(small_feed(spark).schema)
+                               .parquet(str(data_dir() / "odd" / "match_feed.parquet")),
+                               ["tourney_id", "match_num"])
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate [tourney_id" in plan and "first(" in plan
+
+
 def test_stream_champions_one_row_per_final(spark, scratch):
     feed = small_feed(spark)
     path = f"{scratch}/feed"
