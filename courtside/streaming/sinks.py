@@ -52,22 +52,44 @@ class NewKeysSink:
         publish(new.select(*self.columns), target, staging_dir=f"{self.root}/_staging")
 
 
-class VersionSink:
-    """Publish each batch's complete result as a new version and log it."""
+class TotalsSink:
+    """Fold the keys first seen in each batch into running per-group totals.
+
+    ``measure`` turns the batch's new rows into per-group sums of the
+    ``sums`` columns; they are added to the previous totals and the result is
+    published as a new version named by the batch id, then logged.  A
+    replayed batch finds its version published and only completes the log,
+    so nothing is added twice.  ``finish`` turns stored sums into the output.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keys: list[str], columns: list[str], group: list[str],
+                 sums: list[str], measure, finish):
         self.root = root.rstrip("/")
+        self.keys = keys
+        self.columns = columns
+        self.group = group
+        self.sums = sums
+        self.measure = measure
+        self.finish = finish
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         head = latest_log_entry(spark, f"{self.root}/_log")
         if head is None:
             return None
-        return spark.read.parquet(f"{self.root}/{head[1]}")
+        return self.finish(spark.read.parquet(f"{self.root}/{head[1]}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         name = f"v{batch_id:012d}"
-        publish(batch, f"{self.root}/{name}", staging_dir=f"{self.root}/_staging")
+        target = f"{self.root}/{name}"
+        if not is_published(spark, target):
+            new = batch.where(F.col("__first_seen") == F.col("__batch_ts")).select(*self.keys, "__row.*")
+            sums = self.measure(new.select(*self.columns)).select(*self.group, *self.sums)
+            head = latest_log_entry(spark, f"{self.root}/_log")
+            if head is not None:
+                sums = sums.unionByName(spark.read.parquet(f"{self.root}/{head[1]}"))
+            merged = sums.groupBy(*self.group).agg(*[F.sum(c).alias(c) for c in self.sums])
+            publish(merged, target, staging_dir=f"{self.root}/_staging")
         append_log_entry(spark, f"{self.root}/_log", batch_id + 1, name)
 
 

@@ -108,3 +108,25 @@ def test_stream_champions_one_row_per_final(spark, scratch):
     finals = slam_rows(feed).where(F.col("round") == "F").select("tourney_id").distinct()
     assert got.count() == finals.count()
     assert got.select("tourney_id").distinct().count() == got.count()
+
+
+def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratch):
+    from courtside.plans import players
+    from courtside.plans.build import scored_table
+    odd = data_dir() / "odd"
+    root = f"{scratch}/tables"
+    for path in odd.glob("*.parquet"):
+        df = spark.read.parquet(str(path))
+        if path.stem == "match_feed":
+            df.repartition(3).write.parquet(f"{root}/{path.name}")
+        else:
+            df.coalesce(1).write.parquet(f"{root}/{path.name}")
+    got = jobs.stream_player_points(spark, root)
+    again = jobs.stream_player_points(spark, root)
+    expected = players.player_points(scored_table(spark, str(odd)))
+
+    def rows(df):
+        return sorted((r["name"] or "", str(r["dob"]), r["country"] or "", round(r["total_points"], 6),
+                       r["bonus_points"], r["victories"], r["defeats"]) for r in df.collect())
+
+    assert rows(got) == rows(expected) == rows(again)
