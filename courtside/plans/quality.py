@@ -76,47 +76,80 @@ UPSERT_COLUMNS = ["tourney_id", "match_num", "tourney_name", "tourney_date", "wi
                   "score", "ingested_at"]
 
 
+def store_part(tourney_id: str = "tourney_id") -> F.Column:
+    """Partition of a key in the stored matches: the season in the event id (-1 if none).
+
+    It depends on the key alone, so a key is always stored in one partition.
+    """
+    return F.coalesce(F.substring(F.col(tourney_id), 1, 4).try_cast("int"), F.lit(-1))
+
+
+def _parse_log(text: str) -> tuple[_dt.datetime | None, dict[str, str]]:
+    lines = text.split("\n")
+    mark = _dt.datetime.fromisoformat(lines[0]) if lines[0] else None
+    manifest = dict(line.split("\t", 1) for line in lines[1:] if line)
+    return mark, manifest
+
+
+def _read_manifest(spark: SparkSession, store: str, manifest: dict[str, str]) -> DataFrame | None:
+    if not manifest:
+        return None
+    paths = [f"{store}/parts/{manifest[k]}" for k in sorted(manifest, key=int)]
+    return spark.read.parquet(*paths).select(*UPSERT_COLUMNS)
+
+
 def upsert(spark: SparkSession, store: str, arrivals: DataFrame) -> DataFrame:
     """Merge arriving rows into the stored matches table by (tourney_id, match_num).
 
-    The store is a sequence of versions, each a complete table published
-    atomically, and an append-only log naming the current version and the
-    latest ``ingested_at`` applied.  Only arrivals at or after that mark are
-    read (rows at the mark are re-applied harmlessly: equal keys hold equal
-    rows).  The newest row per key wins.  A stop before the log entry is
-    written leaves the previous version current, so a rerun converges.
+    The table is stored per partition (``store_part``), each partition as a
+    sequence of versions, with an append-only log whose newest entry holds
+    the latest ``ingested_at`` applied and the current version of every
+    partition.  A run reads only arrivals at or after that mark (rows at the
+    mark are re-applied harmlessly: equal keys hold equal rows), rewrites
+    only the partitions they touch - the newest row per key wins - and
+    publishes them as a new version before adding the log entry.  Nothing is
+    overwritten or deleted, so a stop at any point leaves the previous entry
+    current and a rerun converges.
     """
     log = f"{store}/_log"
     head = latest_log_entry(spark, log)
-    seq, version, mark = 0, None, None
+    seq, mark, manifest = 0, None, {}
     if head is not None:
         seq = head[0]
-        version, mark_text = head[1].split("\n")[:2]
-        mark = _dt.datetime.fromisoformat(mark_text) if mark_text else None
+        mark, manifest = _parse_log(head[1])
     new = arrivals.select(*UPSERT_COLUMNS)
     if mark is not None:
         new = new.where(F.col("ingested_at") >= F.lit(mark))
-    if version:
-        current = spark.read.parquet(f"{store}/{version}").select(*UPSERT_COLUMNS)
-        merged = current.unionByName(new)
-    else:
+    new = new.withColumn("part", store_part())
+    # One value per partition touched: bounded by the number of seasons.
+    touched = sorted(str(r[0]) for r in new.select("part").distinct().collect())
+    next_manifest = dict(manifest)
+    if touched:
+        kept = [f"{store}/parts/{manifest[k]}" for k in touched if k in manifest]
         merged = new
-    latest = (merged.groupBy("tourney_id", "match_num")
-              .agg(F.max_by(F.struct(*UPSERT_COLUMNS), F.col("ingested_at")).alias("r"))
-              .select("r.*"))
-    next_version = f"v{seq + 1:012d}"
-    publish(latest, f"{store}/{next_version}")
-    new_mark = spark.read.parquet(f"{store}/{next_version}").agg(F.max("ingested_at")).first()[0]
-    append_log_entry(spark, log, seq + 1,
-                     f"{next_version}\n{new_mark.isoformat() if new_mark else ''}")
-    return spark.read.parquet(f"{store}/{next_version}").select(*UPSERT_COLUMNS)
+        if kept:
+            current = spark.read.parquet(*kept).select(*UPSERT_COLUMNS).withColumn("part", store_part())
+            merged = current.unionByName(new)
+        latest = (merged.groupBy("tourney_id", "match_num")
+                  .agg(F.max_by(F.struct(*UPSERT_COLUMNS, "part"), F.col("ingested_at")).alias("r"))
+                  .select("r.*"))
+        version = f"v{seq + 1:012d}"
+        publish(latest, f"{store}/parts/{version}", partition_by=["part"])
+        for k in touched:
+            next_manifest[k] = f"{version}/part={k}"
+    new_mark = new.agg(F.max("ingested_at")).first()[0] or mark
+    entry = "\n".join([new_mark.isoformat() if new_mark else "",
+                       *[f"{k}\t{v}" for k, v in sorted(next_manifest.items(), key=lambda kv: int(kv[0]))]])
+    append_log_entry(spark, log, seq + 1, entry)
+    out = _read_manifest(spark, store, next_manifest)
+    return out if out is not None else spark.createDataFrame([], arrivals.select(*UPSERT_COLUMNS).schema)
 
 
 def stored_matches(spark: SparkSession, store: str) -> DataFrame | None:
     head = latest_log_entry(spark, f"{store}/_log")
     if head is None:
         return None
-    return spark.read.parquet(f"{store}/{head[1].split(chr(10))[0]}").select(*UPSERT_COLUMNS)
+    return _read_manifest(spark, store, _parse_log(head[1])[1])
 
 
 # Jobs ---------------------------------------------------------------------------------------

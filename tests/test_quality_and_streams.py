@@ -60,6 +60,25 @@ def test_upsert_converges_for_any_batching_and_rerun(spark, scratch):
     assert sorted(map(tuple, one_shot.collect())) == expected
 
 
+def test_upsert_rewrites_only_the_partitions_its_arrivals_touch(spark, scratch):
+    from courtside.sources.tables import latest_log_entry
+    feed = small_feed(spark).select(*quality.UPSERT_COLUMNS)
+    store = f"{scratch}/store"
+    last = feed.agg(F.max("ingested_at")).first()[0]
+    quality.upsert(spark, store, feed.where(F.col("ingested_at") < last))
+    mark, before = quality._parse_log(latest_log_entry(spark, f"{store}/_log")[1])
+    late = feed.where(F.col("ingested_at") >= F.lit(mark))
+    touched = {str(r[0]) for r in late.select(quality.store_part()).distinct().collect()}
+    quality.upsert(spark, store, feed)
+    after = quality._parse_log(latest_log_entry(spark, f"{store}/_log")[1])[1]
+    assert touched and set(before) <= set(after)
+    for part, folder in after.items():
+        if part in touched:
+            assert folder != before.get(part)
+        else:
+            assert folder == before[part]
+
+
 def test_stream_ingest_over_several_files_and_a_restart(spark, scratch):
     feed = small_feed(spark)
     folder = f"{scratch}/feed"
