@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtside import config
 from courtside.functions.columns import (
-    canonical_tournament, full_name, parse_mdy, parse_yyyymmdd, round_ordinal, season_of,
+    canonical_tournament, parse_mdy, parse_yyyymmdd, round_ordinal, season_of,
 )
 from courtside.operators.asof import first_on_or_after, latest_on_or_before
 from courtside.operators.numbering import ordered_ids

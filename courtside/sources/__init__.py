@@ -1,5 +1,8 @@
-"""Reading feeds and publishing stored tables."""
+"""Reading input tables and publishing stored tables."""
 
 from courtside.sources.tables import (
-    read_table, read_csv_by_header, input_fingerprint, publish, stored_path,
+    input_fingerprint, publish, read_csv_by_header, read_table, stored_path, table_path,
 )
+
+__all__ = ["input_fingerprint", "publish", "read_csv_by_header", "read_table", "stored_path",
+           "table_path"]
