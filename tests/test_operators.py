@@ -57,6 +57,9 @@ def test_running_sum_over_several_bucket_columns_with_nulls(spark):
     out = running_sum(df, ["s"], ["d", "r", "t"], [F.col("i").asc()], "v", "run").collect()
     got = {r["i"]: r["run"] for r in out}
     assert len(got) == len(rows)
+    two_level = running_sum(df, ["s"], ["d", "r", "t"], [F.col("i").asc()], "v", "run",
+                            coarse=F.when(F.col("d") >= 2, 1).otherwise(0)).collect()
+    assert {r["i"]: r["run"] for r in two_level} == pytest.approx(got)
 
     def order(row):
         s_, d, r, t, i, v = row
