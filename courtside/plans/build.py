@@ -17,6 +17,8 @@ depends on all matches.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,24 +27,35 @@ from courtside.plans.inputs import MEN_INPUTS, Inputs
 from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks, date_ranks
 from courtside.plans.scoring import MenScoring, curve, fit, score
 from courtside.session import work_root
-from courtside.sources.tables import input_fingerprint, is_published, publish, stored_path
+from courtside.sources.tables import (
+    code_digest, input_fingerprint, is_published, publish, stored_path,
+)
 
 SCORED_COLUMNS = ["tourney_id", "tourney_name", "date", "match_num", "player_id", "opp_id", "name",
                   "opp_name", "rank", "opp_rank", "round", "round_ord", "score", "result", "points",
                   "bonus", "dob", "ioc", "country", "height", "hand"]
 
-_locations: dict[tuple[int, str], str] = {}
-
-
 def output_base(spark: SparkSession, root: str, tour: str = "men",
                 inputs: list[str] = MEN_INPUTS) -> str:
-    """Folder of the stored outputs built from the tables under ``root``."""
-    key = (id(spark), f"{tour}|{root}")
-    if key not in _locations:
-        t = Inputs(spark, root)
-        fp = input_fingerprint(spark, [t.path(n) for n in inputs], salt=tour)
-        _locations[key] = stored_path(f"{work_root(spark)}/courtside", tour, fp)
-    return _locations[key]
+    """Folder of the stored outputs built from the tables under ``root``.
+
+    Named by a fingerprint of the input files, recomputed on every call, so
+    new files lead to a new folder and a full rebuild.
+    """
+    t = Inputs(spark, root)
+    fp = input_fingerprint(spark, [t.path(n) for n in inputs], salt=tour)
+    return stored_path(f"{work_root(spark)}/courtside", tour, fp)
+
+
+def state_base(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of long-lived state for the input folder ``root`` (stream checkpoints, upsert stores).
+
+    Named by the folder and the library's code, not by the files in it, so
+    the state survives new files arriving and a job resumes instead of
+    starting over.
+    """
+    key = hashlib.sha256(f"{code_digest()}|{name}|{root.rstrip('/')}".encode()).hexdigest()[:20]
+    return stored_path(f"{work_root(spark)}/courtside", name, key)
 
 
 def stage_counts(t: Inputs, xwalk: DataFrame, canonical: DataFrame, scored: DataFrame) -> DataFrame:

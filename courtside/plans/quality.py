@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courtside import config
 from courtside.functions.columns import parse_yyyymmdd
 from courtside.plans import ingest
-from courtside.plans.build import output_base
+from courtside.plans.build import state_base
 from courtside.plans.inputs import Inputs
 from courtside.sources.tables import append_log_entry, latest_log_entry, publish
 
@@ -166,6 +166,6 @@ def validate_match_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply the primary feed's arrivals to the stored matches table and return it."""
-    store = f"{output_base(spark, root, tour='upsert', inputs=['match_feed'])}/matches"
+    store = f"{state_base(spark, root, 'upsert')}/matches"
     feed = Inputs(spark, root).match_feed
     return upsert(spark, store, feed)

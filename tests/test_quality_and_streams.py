@@ -149,3 +149,23 @@ def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratc
                        r["bonus_points"], r["victories"], r["defeats"]) for r in df.collect())
 
     assert rows(got) == rows(expected) == rows(again)
+
+
+def test_registered_stream_resumes_when_files_arrive_and_build_moves_on(spark, scratch):
+    from courtside.plans.build import output_base
+    from courtside.plans.ingest import slam_rows
+    feed = small_feed(spark)
+    root = f"{scratch}/tables"
+    years = F.year("ingested_at")
+    cut = feed.select(F.percentile_approx(years, 0.5)).first()[0]
+    feed.where(years <= cut).coalesce(1).write.parquet(f"{root}/match_feed.parquet/part=1")
+    first_stream = jobs.stream_root(spark, root, "ingest")
+    first_build = output_base(spark, root)
+    n_first = jobs.stream_match_ingest(spark, root).count()
+    feed.where(years > cut).coalesce(1).write.parquet(f"{root}/match_feed.parquet/part=2")
+    assert jobs.stream_root(spark, root, "ingest") == first_stream
+    assert output_base(spark, root) != first_build
+    final = jobs.stream_match_ingest(spark, root)
+    expected = slam_rows(feed).select(*jobs.INGEST_COLUMNS).dropDuplicates(["tourney_id", "match_num"])
+    assert final.count() == expected.count() >= n_first
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
