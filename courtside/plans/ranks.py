@@ -157,14 +157,18 @@ def one_per_match(matches: DataFrame, key: list[str] | None = None) -> DataFrame
     return matches.dropDuplicates(key or ["tourney_id", "match_num"])
 
 
-def canonical(resolved: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def canonical(resolved: DataFrame, extra: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Fixed event names, round ordinals, one row per (tourney_id, match_num), match_seq.
 
     ``match_seq`` is unique and increases with (date, round_ord, tourney_id,
-    match_num) across the whole table; its values have gaps.
+    match_num) across the whole table; its values have gaps.  With
+    ``dedupe=False`` the rows are taken as already one per match (deduplicated
+    on another key by the caller).
     """
-    one = one_per_match(resolved.withColumn("tourney_name", canonical_tournament("tourney_name"))
-                        .withColumn("round_ord", round_ordinal("round")))
+    one = (resolved.withColumn("tourney_name", canonical_tournament("tourney_name"))
+           .withColumn("round_ord", round_ordinal("round")))
+    if dedupe:
+        one = one_per_match(one)
     seq = ordered_ids(one, [F.col("date").asc(), F.col("round_ord").asc(),
                             F.col("tourney_id").asc(), F.col("match_num").asc()], "match_seq")
     return seq.select(*CANONICAL_COLUMNS, *(extra or []))

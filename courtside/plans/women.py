@@ -54,11 +54,17 @@ class WomenTour:
         self.events = ranks.event_dates(self.matches)
         self.date_ranks = ranks.date_ranks(self.official, None, self.events)
 
-    def canonical(self) -> DataFrame:
-        """One row per (original id, match number), numbered under the repaired ids."""
+    def canonical(self, events: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+        """One row per (original id, match number), numbered under the repaired ids.
+
+        ``events`` and ``lookup`` may be stored copies of ``self.events`` and
+        ``self.date_ranks``.
+        """
+        events = events if events is not None else self.events
+        lookup = lookup if lookup is not None else self.date_ranks
         one = ranks.one_per_match(self.matches, ["orig_id", "match_num"])
-        resolved = ranks.resolve_ranks(one, self.events, self.date_ranks)
-        return ranks.canonical(resolved)
+        resolved = ranks.resolve_ranks(one, events, lookup)
+        return ranks.canonical(resolved, dedupe=False)
 
 
 def women_bio(scored: DataFrame, registry: DataFrame) -> DataFrame:
@@ -74,11 +80,15 @@ WOMEN_SCORED_COLUMNS = [*scoring.RESULT_COLUMNS, "points", "bonus", "dob", "hand
 
 def women_build(spark: SparkSession, root: str) -> dict[str, str]:
     base = output_base(spark, root, tour="women", inputs=WOMEN_INPUTS)
-    paths = {"canonical_matches": f"{base}/canonical_matches", "scored": f"{base}/scored"}
+    paths = {name: f"{base}/{name}" for name in ("events", "date_ranks", "canonical_matches", "scored")}
     if all(is_published(spark, p) for p in paths.values()):
         return paths
     tour = WomenTour(spark, root)
-    publish(tour.canonical(), paths["canonical_matches"])
+    publish(tour.events, paths["events"])
+    events = spark.read.parquet(paths["events"])
+    publish(ranks.date_ranks(tour.official, None, events), paths["date_ranks"])
+    lookup = spark.read.parquet(paths["date_ranks"])
+    publish(tour.canonical(events, lookup), paths["canonical_matches"])
     canon = spark.read.parquet(paths["canonical_matches"]).select(*ranks.CANONICAL_COLUMNS)
     results = scoring.mirror(canon)
     rates = scoring.win_rates(results)

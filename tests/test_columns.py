@@ -69,3 +69,24 @@ def test_canonical_event_id(spark):
     assert got["1990-W-SL-USA-01A-1990"] == "1990-560"
     assert got["2005-520"] == "2005-520"
     assert got["1990-W-SL-usa-01A-1990"] == "1990-W-SL-usa-01A-1990"
+
+
+def test_women_events_whose_ids_repair_alike_keep_their_own_matches(spark):
+    from courtside.plans import ranks, women
+    schema = ("tourney_id string, tourney_name string, tourney_level string, tourney_date int, "
+              "match_num int, winner_id long, loser_id long, winner_name string, loser_name string, "
+              "winner_seed int, loser_seed int, winner_rank int, loser_rank int, round string, "
+              "score string")
+    # Two made-up editions whose country-code ids both repair to 1981-520.
+    rows = [("1981-W-SL-FRA-01A-1981", "Roland Garros", "G", 19810525, 1, 1, 2, "A B", "C D",
+             None, None, 3, 4, "F", "6-1 6-1"),
+            ("1981-W-SL-FRA-01B-1981", "Roland Garros", "G", 19810525, 1, 5, 6, "E F", "G H",
+             None, None, 7, 8, "F", "6-2 6-2"),
+            ("1981-W-SL-FRA-01B-1981", "Roland Garros", "G", 19810525, 1, 5, 6, "E F", "G H",
+             None, None, 7, 8, "F", "6-2 6-2")]
+    matches = women.women_slam_rows(spark.createDataFrame(rows, schema))
+    one = ranks.one_per_match(matches, ["orig_id", "match_num"])
+    lookup = spark.createDataFrame([], "date date, name string, snap_rank int, elo_rank int")
+    got = ranks.canonical(ranks.resolve_ranks(one, ranks.event_dates(matches), lookup), dedupe=False)
+    assert sorted(r["winner_name"] for r in got.collect()) == ["A B", "E F"]
+    assert {r["tourney_id"] for r in got.collect()} == {"1981-520"}
