@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from courtside.functions.columns import (
     normalize_name, parse_mdy, parse_yyyymmdd, round_bonus, round_ordinal,
 )
@@ -90,3 +93,39 @@ def test_women_events_whose_ids_repair_alike_keep_their_own_matches(spark):
     got = ranks.canonical(ranks.resolve_ranks(one, ranks.event_dates(matches), lookup), dedupe=False)
     assert sorted(r["winner_name"] for r in got.collect()) == ["A B", "E F"]
     assert {r["tourney_id"] for r in got.collect()} == {"1981-520"}
+
+
+NAME_TEXT = st.text(alphabet=st.sampled_from(list("abcxyzéñøß-' AZ")), max_size=20)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.one_of(st.none(), NAME_TEXT), min_size=1, max_size=40))
+def test_normalize_name_is_idempotent_and_drops_hyphens_and_apostrophes(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "v string")
+    rows = df.select("v", normalize_name("v").alias("once")) \
+        .select("v", "once", normalize_name("once").alias("twice")).collect()
+    for r in rows:
+        if r["v"] is None:
+            assert r["once"] is None
+            continue
+        assert "-" not in r["once"] and "'" not in r["once"]
+        # Title case comes before apostrophes go, so a word that starts with one ("'a")
+        # loses its capital on the first pass; every other name is stable.
+        words = r["v"].replace("-", " ").split(" ")
+        if not any(w.startswith("'") for w in words):
+            assert r["once"] == r["twice"]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2049, 12, 31)),
+                min_size=1, max_size=30))
+def test_parse_mdy_reads_two_and_four_digit_years(spark, dates):
+    rows = [(f"{d.month}/{d.day}/{d.year}", f"{d.month}/{d.day}/{d.year % 100:02d}", d) for d in dates]
+    df = spark.createDataFrame(rows, "long string, short string, d date")
+    for r in df.select("d", parse_mdy("long").alias("a"), parse_mdy("short").alias("b")).collect():
+        assert r["a"] == r["d"]
+        # A two-digit year reads as 20yy, moved back a century when that lands after 2050-01-01.
+        expected = r["d"].replace(year=2000 + r["d"].year % 100)
+        if expected > dt.date(2050, 1, 1):
+            expected = expected.replace(year=expected.year - 100)
+        assert r["b"] == expected
