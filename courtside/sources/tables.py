@@ -59,16 +59,29 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, T.Data
     with ``try_cast``, so a file whose columns come in another order, or that
     lacks some of them, still lands in the right columns (absent ones are
     null; an absent ``source_file`` is the file name).  Empty fields and
-    ``NA`` are missing; blanks around values are kept (names can end in one).  ``glob`` filters file names (for example
-    ``*_matches_*.csv``); ``with_source`` adds ``source_file``.
+    ``NA`` are missing; blanks around values are kept (names can end in
+    one).  ``glob`` filters file names (for example ``*_matches_*.csv``);
+    ``with_source`` adds ``source_file``.
     """
-    reader = (spark.read.option("header", True).option("nullValue", "NA")
-              .option("emptyValue", None).option("enforceSchema", False)
-              .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
+    reader = with_csv_options(spark.read)
     if glob:
         reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-    raw = reader.csv(path)
+    return bind_by_name(reader.csv(path), columns, with_source)
+
+
+def with_csv_options(reader):
+    """Options of every CSV read, batch or stream: a header, all text, ``NA`` and empty
+    fields (quoted or not) missing, blanks around values kept."""
+    return (reader.option("header", True).option("nullValue", "NA").option("emptyValue", None)
+            .option("enforceSchema", False).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
+def bind_by_name(raw: DataFrame, columns: dict[str, T.DataType], with_source: bool = False) -> DataFrame:
+    """Select and ``try_cast`` the declared ``columns`` of text columns read under their header.
+
+    Absent columns are null; an absent ``source_file`` is the file name.
+    """
     present = set(raw.columns)
     cols = []
     for name, dtype in columns.items():

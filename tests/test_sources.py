@@ -60,3 +60,12 @@ def test_jobs_give_the_same_answer_from_csv(spark, csv_root):
     odd = str(data_dir() / "odd")
     assert rows(ingest.load_slam_matches(spark, csv_root)) == rows(ingest.load_slam_matches(spark, odd))
     assert rows(players.player_leaderboard(spark, csv_root)) == rows(players.player_leaderboard(spark, odd))
+
+
+def test_streaming_ingest_reads_a_csv_feed_by_header_name(spark, csv_root, scratch):
+    from courtside.streaming import jobs
+    odd = str(data_dir() / "odd" / "match_feed.parquet")
+    from_csv = jobs.ingest_matches(spark, f"{csv_root}/match_feed", f"{scratch}/csv")
+    from_parquet = jobs.ingest_matches(spark, odd, f"{scratch}/parquet")
+    assert from_csv.count() > 0
+    assert rows(from_csv) == rows(from_parquet)
