@@ -65,3 +65,18 @@ def test_repartitioning_the_scored_table_changes_nothing(spark, root):
                 for r in players.leaderboard(df).orderBy("position").collect()]
 
     assert board(scored) == board(scored.repartition(5, "country")) == board(scored.coalesce(1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_date_keyed_rank_lookups_equal_the_per_event_ones(spark, folder):
+    from courtside.plans.ranks import MenRanks
+    r = MenRanks(spark, str(data_dir() / folder))
+    via_date = r.events.join(r.date_ranks, "date")
+
+    def triples(df, rank):
+        return sorted((x["tourney_id"], x["name"], x[rank]) for x in
+                      df.where(F.col(rank).isNotNull()).select("tourney_id", "name", rank).collect())
+
+    assert triples(via_date, "snap_rank") == triples(r.snapshots, "rank")
+    assert triples(via_date, "elo_rank") == triples(r.elo, "rank")
+    assert triples(r.snapshots, "rank")
