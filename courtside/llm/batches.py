@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from courtside.llm.words import runs_by_size
 
 TEXT_BYTES = 4 << 20
+#: Rows per run, as a power of two.
+ROW_BITS = 13
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,8 +24,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def text_runs(
     batches: Iterable[pa.RecordBatch], text: str, limit: int = TEXT_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
-    """Cut Arrow batches into runs of at most ``limit`` text bytes and give the UTF-8 texts of each."""
-    for batch in batches:
+    """Cut Arrow batches into runs of bounded rows and text bytes and give the UTF-8 texts of each."""
+    rows = 1 << ROW_BITS
+    for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
         texts = batch.column(text).cast(pa.binary())
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         for low, high in runs_by_size(sizes, limit):

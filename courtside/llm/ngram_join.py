@@ -3,8 +3,9 @@
 The join is a blocked product of the sparse matrix of documents by n-grams with its transpose, and
 never holds all pairs:
 
-1. Half of the columns are dealt out in blocks. Each block counts how many n-grams of a document occur
-   in no other one. A document with more such n-grams than a partner may lack has no partner at all.
+1. The columns are dealt out in blocks. Each block counts how many n-grams of a document occur in no
+   other one. A document with more such n-grams than a partner may lack has no partner at all. Half of
+   the columns settle most documents; all columns are then counted again among those left.
 2. The rows left are grouped by the least hash of their n-grams, in blocks of bounded size. Within a
    block, pivots are multiplied with all rows, and the overlap counts link most copies.
 3. Two documents that are similar enough share one of the first n-grams in a fixed order, as many as
@@ -19,10 +20,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.batches import binary_rows, read_table, text_runs
+from courtside.llm.batches import ROW_BITS, binary_rows, read_table, text_runs
 from courtside.llm.components import components
 from courtside.llm.words import mix64, words_of
 
@@ -30,12 +31,21 @@ N = 5
 PERCENT = 75
 #: Documents whose ids are broadcast to pick their texts; beyond that they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Share of the columns that the first pass over all documents looks at.
+FIRST_COLUMNS = 0.5
 #: n-grams per column block, and rows per row block.
 COLUMNS = 1 << 21
 ROWS = 2048
 #: Pivots per row block; what they leave over is found by the exact step.
 PIVOTS = 48
 ROUNDS = 2
+#: Bits of an n-gram's hash; a text's place in its run fills up the 64.
+GRAM_BITS = 64 - ROW_BITS
+#: n-grams in at least so many documents are tried last, the most frequent of them at most.
+OFTEN = 16
+#: Rows up to which a column's pairs are added one by one.
+FEW_ROWS = 24
+MOST_FREQUENT = 50_000
 
 
 def ngram_sets(texts: list[bytes | None], n: int = N) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +63,11 @@ def ngram_sets(texts: list[bytes | None], n: int = N) -> tuple[np.ndarray, np.nd
         inside = left > k
         grams[inside] += mix64(words.hashes[np.flatnonzero(inside) + k]) * factors[k]
     keep = (left >= n) | (place == 0)
-    grams, owner = mix64(grams[keep]), np.repeat(np.arange(len(texts)), counts)[keep]
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
-    first = np.ones(len(grams), dtype=bool)
-    first[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    grams, owner = grams[first], owner[first]
-    return grams, np.searchsorted(owner, np.arange(len(texts) + 1))
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)[keep]
+    marked = np.sort(owner << np.uint64(GRAM_BITS) | mix64(grams[keep]) >> np.uint64(ROW_BITS))
+    marked = marked[np.append(marked[:1] == marked[:1], marked[1:] != marked[:-1])]
+    bounds = np.searchsorted(marked >> np.uint64(GRAM_BITS), np.arange(len(texts) + 1, dtype=np.uint64))
+    return marked & np.uint64((1 << GRAM_BITS) - 1), bounds
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -83,36 +91,47 @@ def digests(docs: DataFrame, n: int = N) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, digest long")
 
 
-def with_partners(docs: DataFrame, n_grams: int, n: int = N, percent: int = PERCENT) -> DataFrame:
-    """Ids of the documents that may have a partner, judging by half of the columns.
+def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, n-grams and their bounds for runs of documents that have a text or an array of n-grams."""
+    for batch in batches:
+        if "grams" not in batch.schema.names:
+            for run, texts in text_runs([batch], "text"):
+                yield run.column("doc_id").to_numpy(), *ngram_sets(texts, n)
+            continue
+        for low in range(0, batch.num_rows, 1 << ROW_BITS):
+            run = batch.slice(low, 1 << ROW_BITS)
+            lists = run.column("grams")
+            bounds = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+            yield run.column("doc_id").to_numpy(), lists.flatten().to_numpy().view(np.uint64), bounds
+
+
+def with_partners(docs: DataFrame, n_grams: int, columns: float = 1.0, n: int = N, percent: int = PERCENT) -> DataFrame:
+    """Ids of the documents that may have a partner, judging by a share of the columns.
 
     An n-gram that several documents of a batch hold is sent once, without an owner, so a frequent one
     adds one entry per batch to its block.
     """
-    blocks = 1 << int(max(6, np.ceil(np.log2(max(1, n_grams / 2 / COLUMNS)))))
-    nobody = np.iinfo(np.uint16).max
+    blocks = 1 << int(max(6, np.ceil(np.log2(max(1, n_grams * columns / COLUMNS)))))
+    nobody, limit = np.iinfo(np.uint16).max, np.uint64(2 ** (GRAM_BITS - 1) * columns * 2)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = TaskContext.get().partitionId() << 24
-        small = (b.slice(i, 8192) for b in batches for i in range(0, b.num_rows, 8192))
-        for batch, texts in text_runs(small, "text"):
-            grams, bounds = ngram_sets(texts, n)
-            owner = np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
-            half = grams < np.uint64(1 << 63)
-            order = np.argsort(grams[half])
-            grams, owner = grams[half][order], owner[half][order]
-            new = np.ones(len(grams), dtype=bool)
-            new[1:] = grams[1:] != grams[:-1]
-            single = new & np.append(new[1:], True)
+        for ids, grams, bounds in _sets(batches, n):
+            owner = np.repeat(np.arange(len(ids), dtype=np.uint64), np.diff(bounds))
+            marked = np.sort((grams << np.uint64(ROW_BITS) | owner)[grams < limit])
+            grams, owner = marked >> np.uint64(ROW_BITS), (marked & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint16)
+            new = np.append(grams[:1] == grams[:1], grams[1:] != grams[:-1])
+            single = new & np.append(new[1:], grams[:1] == grams[:1])
             grams, owner = grams[new], np.where(single, owner, nobody)[new]
-            block = (grams // np.uint64((1 << 63) // blocks)).astype(np.int64)
-            cuts = np.searchsorted(block, np.arange(blocks + 1))
-            inside = (grams * np.uint64(2 * blocks) >> np.uint64(32)).astype(np.uint32)
+            width = int(limit) // blocks
+            cuts = np.searchsorted(grams, np.arange(blocks + 1, dtype=np.uint64) * np.uint64(width))
+            cuts[-1] = len(grams)
+            inside = (grams >> np.uint64(max(0, width.bit_length() - 32)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(blocks)), pa.array(np.full(blocks, run)), binary_rows(inside, cuts), binary_rows(owner, cuts), pa.nulls(blocks, pa.binary())],
                 names=["block", "run", "grams", "owners", "ids"],
             )
-            ids = np.stack((batch.column("doc_id").to_numpy(), (percent * np.diff(bounds) + 99) // 100, np.diff(bounds)))
+            ids = np.stack((ids, (percent * np.diff(bounds) + 99) // 100, np.diff(bounds)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([-1 - run % blocks]), pa.array([run]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([ids.astype(np.int64).tobytes()])],
                 names=["block", "run", "grams", "owners", "ids"],
@@ -130,7 +149,9 @@ def with_partners(docs: DataFrame, n_grams: int, n: int = N, percent: int = PERC
         shared = np.unique(every[1:][every[1:] == every[:-1]])
         alone = []
         for own, owner in zip(grams, owners, strict=True):
-            mine = owner[(owner != nobody) & ~np.isin(own, shared, assume_unique=False)]
+            found = np.searchsorted(shared, own)
+            known = np.append(shared, 0)[found] == own if len(shared) else np.zeros(len(own), dtype=bool)
+            mine = owner[(owner != nobody) & ~known]
             alone.append(np.bincount(mine).astype(np.uint32).tobytes())
         return pa.table({"run": runs, "alone": pa.array(alone, pa.binary()), "ids": pa.nulls(len(runs), pa.binary())})
 
@@ -143,7 +164,7 @@ def with_partners(docs: DataFrame, n_grams: int, n: int = N, percent: int = PERC
                 alone[: len(counts)] += counts
         return pa.table({"doc_id": ids[(sizes > 0) & (sizes - alone >= needed)]})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "block long, run long, grams binary, owners binary, ids binary")
+    dealt = docs.select("doc_id", "grams" if "grams" in docs.columns else "text").mapInArrow(deal, "block long, run long, grams binary, owners binary, ids binary")
     counted = dealt.groupBy("block").applyInArrow(count, "run long, alone binary, ids binary")
     return counted.groupBy("run").applyInArrow(judge, "doc_id long")
 
@@ -162,8 +183,39 @@ def _gram_rows(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, f"doc_id long, grams array<long>, {', '.join(f'{r} long' for r in rounds)}")
 
 
-def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    return shared * 100 >= (a + b - shared) * percent
+def overlaps(grams: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Numbers of n-grams that the rows ``left`` share with the rows ``right``: a product of incidence matrices.
+
+    Columns with few rows add their pairs one by one, the others are multiplied as dense blocks.
+    """
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(grams, kind="stable")
+    row, new = row[order], np.append(True, np.diff(grams[order]) != 0)
+    column = np.cumsum(new) - 1
+    held = np.bincount(column)
+    place = np.full((2, len(sizes)), -1)
+    place[0, left], place[1, right] = np.arange(len(left)), np.arange(len(right))
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+
+    few = (held[column] > 1) & (held[column] <= FEW_ROWS)
+    at, start = np.flatnonzero(few), np.flatnonzero(new)
+    for step in range(FEW_ROWS):  # meet the row that lies ``step`` places further in the same column, going round
+        i, c = row[at], column[at]
+        j = row[start[c] + (at - start[c] + step) % held[c]]
+        good = (step < held[c]) & (place[0, i] >= 0) & (place[1, j] >= 0)
+        out += np.bincount(place[0, i[good]] * len(right) + place[1, j[good]], minlength=out.size).reshape(out.shape)
+        at = at[held[c] > step + 1]
+        if not len(at):
+            break
+
+    many = np.flatnonzero(held > FEW_ROWS)
+    for low in range(0, len(many), 2048):
+        chosen = many[low : low + 2048]
+        dense = np.zeros((len(sizes), len(chosen)), dtype=np.float32)
+        inside = np.flatnonzero((column >= chosen[0]) & (column <= chosen[-1]) & (held[column] > FEW_ROWS))
+        dense[row[inside], np.searchsorted(chosen, column[inside])] = 1
+        out += dense[left] @ dense[right].T
+    return out.astype(np.int64)
 
 
 def _pivot_links(rows: DataFrame, key: str, percent: int) -> DataFrame:
@@ -192,28 +244,86 @@ def _pivot_links(rows: DataFrame, key: str, percent: int) -> DataFrame:
     return blocks.groupBy(key, "part").applyInArrow(multiply, "a long, b long")
 
 
+def _first_grams(rows: DataFrame, percent: int) -> DataFrame:
+    """The n-grams of which two similar documents must share one: doc_id, size, gram.
+
+    Any fixed order of the n-grams serves. Frequent ones come last, so that few documents share a gram;
+    the list of them is bounded and decides on the order alone.
+    """
+    counted = rows.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").cast("int").alias("n")).where("n > 1").checkpoint()
+    least, listed = 1 << 31, 0
+    sizes = counted.groupBy("n").agg(F.count("*").alias("grams"))
+    for n, grams in sizes.orderBy(F.desc("n")).limit(100_000).collect():  # as many of the most frequent as the list may hold
+        if listed + grams > MOST_FREQUENT:
+            break
+        least, listed = n, listed + grams
+    often = counted.where(F.col("n") >= least).toPandas().sort_values("gram")
+    known, counts = np.append(often["gram"].to_numpy(np.int64), -1), np.append(often["n"].to_numpy(np.int64), 0)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, grams = batch.column("grams").value_lengths().to_numpy(), batch.column("grams").flatten().to_numpy()
+            place = np.searchsorted(known[:-1], grams)
+            order = np.lexsort((grams, np.where(known[place] == grams, counts[place], 0), np.repeat(np.arange(len(sizes)), sizes)))
+            taken = sizes - (percent * sizes + 99) // 100 + 1
+            within = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = grams[order][within < np.repeat(taken, sizes)]
+            ids = batch.column("doc_id").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, taken)), pa.array(np.repeat(sizes, taken).astype(np.int64)), pa.array(chosen)],
+                names=["doc_id", "size", "gram"],
+            )
+
+    return rows.select("doc_id", "grams").mapInArrow(choose, "doc_id long, size long, gram long")
+
+
 def _rest(rows: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Links between documents that aren't connected yet, compared exactly."""
-    size = F.size("grams")
-    may_lack = (size - F.ceil(size * percent / F.lit(100))).cast("int")
     keys = (
-        rows.select("doc_id", size.alias("size"), F.explode(F.slice("grams", F.lit(1), may_lack + 1)).alias("gram"))
+        _first_grams(rows, percent)
         .join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
         .checkpoint()
     )
-    mixed = keys.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-    keys = keys.join(mixed, "gram")
-    a, b = keys.alias("a"), keys.alias("b")
-    fits = (F.col("a.size") * 100 >= F.col("b.size") * percent) & (F.col("b.size") * 100 >= F.col("a.size") * percent)
-    pairs = (
-        a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") < F.col("b.root")) & fits)
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    mixed = keys.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    keys = keys.join(mixed.select("gram", "low"), "gram").select("doc_id", "root", "low").distinct().checkpoint()
+    near = components(keys.select(F.col("root").alias("a"), F.col("low").alias("b")))
+    members = keys.select("doc_id", "root").distinct().join(near.select(F.col("node").alias("root"), F.col("root").alias("family")), "root", "left")
+    members = members.withColumn("family", F.coalesce("family", "root")).checkpoint()
+
+    def multiply(table: pa.Table) -> pa.Table:
+        """Compare the two row blocks of a pair; one link for each two groups is enough."""
+        ids, roots, parts = (table[c].to_numpy() for c in ("doc_id", "root", "own_part"))
+        lists = table["grams"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        left, right = np.flatnonzero(parts == parts.min()), np.flatnonzero(parts == parts.max())
+        shared = overlaps(lists.flatten().to_numpy(), sizes, left, right)
+        close = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+        i, j = np.nonzero(close & (roots[left][:, None] != roots[right]))
+        _, one = np.unique(np.stack((roots[left[i]], roots[right[j]])), axis=1, return_index=True)
+        return pa.table({"a": ids[left[i[one]]], "b": ids[right[j[one]]]})
+
+    # a large family falls into classes of size, of which only neighbours can hold similar rows
+    members = members.join(members.groupBy("family").agg(F.count("*").alias("n")), "family").join(rows.select("doc_id", "grams"), "doc_id")
+    own_class = F.floor(F.log(F.size("grams")) / float(np.log(100.1 / percent)))
+    members = members.withColumn("class", F.explode(F.when(F.col("n") > ROWS, F.array(own_class, own_class + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    counts = (
+        members.groupBy("family", "class").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("parts"), F.countDistinct("root").alias("groups"))
+        .where("groups > 1")
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    blocks = (
+        members.join(counts, ["family", "class"]).withColumn("own_part", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least("own_part", "other")).withColumn("high", F.greatest("own_part", "other"))
+        .select("doc_id", "root", "grams", "own_part", "family", "class", "low", "high")
     )
-    left = rows.select(F.col("doc_id").alias("a"), F.col("grams").alias("of_a"))
-    right = rows.select(F.col("doc_id").alias("b"), F.col("grams").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(_similar(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
+    return blocks.groupBy("family", "class", "low", "high").applyInArrow(multiply, "a long, b long")
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """Broadcast a table of ids if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def near_duplicates(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
@@ -228,11 +338,15 @@ def near_duplicates(docs: DataFrame, n: int = N, percent: int = PERCENT) -> Data
     first = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = sets.join(first, ["digest", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    whole = docs.select("doc_id", "text").where("doc_id is not null")
+    again = copies.where("a <> b").select(F.col("a").alias("doc_id")).distinct()
+    whole = docs.select("doc_id", "text").where("doc_id is not null and text is not null").join(_small(again), "doc_id", "left_anti")
     n_grams = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    picked = with_partners(whole, n_grams, n, percent).join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").distinct().checkpoint()
-    picked = F.broadcast(picked) if picked.count() <= BROADCAST_IDS else picked
-    rows = _gram_rows(whole.join(picked, "doc_id", "left_semi").where("text is not null"), n).checkpoint()
+    picked = with_partners(whole, n_grams, FIRST_COLUMNS, n, percent).distinct().checkpoint()
+    rows = _gram_rows(whole.join(_small(picked), "doc_id", "left_semi"), n).checkpoint()
+    for _ in range(ROUNDS):  # without the dropped rows, others lose their partners too
+        n_grams = rows.agg(F.sum(F.size("grams"))).first()[0] or 0
+        rows = rows.join(_small(with_partners(rows, n_grams, 1.0, n, percent).distinct().checkpoint()), "doc_id", "left_semi")
+    rows = rows.checkpoint()
 
     links = copies
     for r in range(ROUNDS):
