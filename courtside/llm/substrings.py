@@ -19,10 +19,10 @@ from courtside.llm.batches import read_table, text_runs
 from courtside.llm.words import mix64, words_of
 
 #: Words per chunk on average, and at most.
-CHUNK_WORDS = 5
+CHUNK_WORDS = 4
 LONGEST_CHUNK = 64
 #: Shorter chunks are too common to tell anything; they go with their neighbours.
-TELLING_WORDS = 4
+TELLING_WORDS = 3
 #: Words in telling chunks that a removed stretch has at least.
 REPEATED_WORDS = 15
 _GEAR = np.random.default_rng(41).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -92,8 +92,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut passages that a document with a smaller id has from each text; add ``removed_words``.
 
     Texts without such passages stay as they are; an exact copy of a longer text becomes empty. Passages
-    within one document, rows that share an id, and null texts are left alone. An existing column named
-    ``removed_words`` is replaced.
+    within one document, rows that share an id, and null texts are left alone. So is a single word
+    repeated over and over, which has no cuts to go by. An existing ``removed_words`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "removed_words"]
     docs = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"), "text")
