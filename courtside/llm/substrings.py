@@ -78,6 +78,8 @@ def remove_chunks(text: bytes, repeated: np.ndarray) -> tuple[bytes, int]:
     known = telling & np.isin(digests, repeated)
     group = np.cumsum(telling & ~known)  # a telling chunk of the document's own ends a stretch
     evidence = np.bincount(group, known * lengths)
+    if not group.any() and evidence.sum() >= REPEATED_WORDS:  # nothing of its own but scraps
+        return b"", int(lengths.sum())
     parts, kept, removed = [], 0, 0
     for g in np.flatnonzero(evidence >= REPEATED_WORDS).tolist():
         inside = np.flatnonzero(known & (group == g))
