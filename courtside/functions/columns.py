@@ -90,11 +90,6 @@ def label_from(mapping: dict[int, str], c: str | Column, default: Column | None
     return out
 
 
-def percent(c: str | Column, digits: int = 2) -> Column:
-    """A ratio as text such as ``87.50%``."""
-    return F.concat(F.format_number(col(c) * 100, digits), F.lit("%"))
-
-
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, null when den is 0."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

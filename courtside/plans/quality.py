@@ -3,7 +3,6 @@ incremental keyed upsert of arriving rows."""
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,9 +83,9 @@ def store_part(tourney_id: str = "tourney_id") -> F.Column:
     return F.coalesce(F.substring(F.col(tourney_id), 1, 4).try_cast("int"), F.lit(-1))
 
 
-def _parse_log(text: str) -> tuple[_dt.datetime | None, dict[str, str]]:
+def _parse_log(text: str) -> tuple[str | None, dict[str, str]]:
     lines = text.split("\n")
-    mark = _dt.datetime.fromisoformat(lines[0]) if lines[0] else None
+    mark = lines[0] or None
     manifest = dict(line.split("\t", 1) for line in lines[1:] if line)
     return mark, manifest
 
@@ -119,7 +118,8 @@ def upsert(spark: SparkSession, store: str, arrivals: DataFrame) -> DataFrame:
         mark, manifest = _parse_log(head[1])
     new = arrivals.select(*UPSERT_COLUMNS)
     if mark is not None:
-        new = new.where(F.col("ingested_at") >= F.lit(mark))
+        # The mark stays text that Spark wrote and reads back, so the process's time zone has no say.
+        new = new.where(F.col("ingested_at") >= F.lit(mark).cast(new.schema["ingested_at"].dataType))
     new = new.withColumn("part", store_part())
     # One value per partition touched: bounded by the number of seasons.
     touched = sorted(str(r[0]) for r in new.select("part").distinct().collect())
@@ -137,21 +137,14 @@ def upsert(spark: SparkSession, store: str, arrivals: DataFrame) -> DataFrame:
         publish(latest, f"{store}/parts/{version}", partition_by=["part"])
         for k in touched:
             next_manifest[k] = f"{version}/part={k}"
-    new_mark = new.agg(F.max("ingested_at")).first()[0] or mark
-    entry = "\n".join([new_mark.isoformat() if new_mark else "",
+    new_mark = new.agg(F.max("ingested_at").cast("string")).first()[0] or mark
+    entry = "\n".join([new_mark or "",
                        *[f"{k}\t{v}" for k, v in sorted(next_manifest.items(), key=lambda kv: int(kv[0]))]])
     append_log_entry(spark, log, seq + 1, entry)
     out = _read_manifest(spark, store, next_manifest)
     return out if out is not None else spark.createDataFrame([], arrivals.select(*UPSERT_COLUMNS).schema)
 
 
-def stored_matches(spark: SparkSession, store: str) -> DataFrame | None:
-    head = latest_log_entry(spark, f"{store}/_log")
-    if head is None:
-        return None
-    return _read_manifest(spark, store, _parse_log(head[1])[1])
-
-
 # Jobs ---------------------------------------------------------------------------------------
 
 def source_file_counts(spark: SparkSession, root: str) -> DataFrame:

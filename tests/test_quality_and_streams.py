@@ -4,6 +4,10 @@ The feed rows below are made up for the tests.
 """
 
 import datetime as dt
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from conftest import data_dir
 from courtside.plans import quality
 from courtside.streaming import jobs
 
+
 def small_feed(spark):
     return spark.read.parquet(str(data_dir() / "odd" / "match_feed.parquet"))
 
@@ -79,6 +84,31 @@ def test_upsert_rewrites_only_the_partitions_its_arrivals_touch(spark, scratch):
             assert folder == before[part]
 
 
+HOUR_APART = """
+import sys
+from datetime import datetime
+from pyspark.sql import functions as F
+from courtside.plans import quality
+from courtside.session import make_session
+spark = make_session("local[2]", shuffle_partitions=2)
+feed = spark.read.parquet(sys.argv[1]).select(*quality.UPSERT_COLUMNS).limit(1)
+kind = feed.schema["ingested_at"].dataType
+def arrival(n, at):
+    return feed.withColumn("match_num", F.lit(n).cast("int")).withColumn("ingested_at", F.lit(at).cast(kind))
+first, second = arrival(1, "2020-05-01 10:00:00"), arrival(2, "2020-05-01 11:00:00")
+quality.upsert(spark, sys.argv[2], first)
+print("ROWS", quality.upsert(spark, sys.argv[2], first.unionByName(second)).count())
+"""
+
+
+def test_upsert_keeps_rows_an_hour_apart_when_the_process_is_west_of_the_session(scratch):
+    repo = str(Path(__file__).resolve().parents[1])
+    run = subprocess.run(
+        [sys.executable, "-c", HOUR_APART, str(data_dir() / "sf0.001" / "match_feed.parquet"), f"{scratch}/store"],
+        env=os.environ | {"TZ": "America/New_York", "PYTHONPATH": repo}, capture_output=True, text=True, timeout=120)
+    assert "ROWS 2" in run.stdout, run.stderr[-2000:]
+
+
 def test_stream_ingest_over_several_files_and_a_restart(spark, scratch):
     feed = small_feed(spark)
     folder = f"{scratch}/feed"
