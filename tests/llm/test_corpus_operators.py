@@ -143,7 +143,9 @@ def test_shared_passages_stay_in_one_document_and_others_are_untouched(spark):
     mixed = [f"{texts[0]} {passage} {texts[1]}", texts[2], f"Inserted {texts[3]}\n{passage}", texts[4], texts[4]]
     out = {r.doc_id: r for r in substrings.remove_repeats(docs(spark, mixed)).collect()}
     assert [out[i].text for i in (0, 1, 3, 4)] == [*(mixed[i] for i in (0, 1, 3)), ""]
-    assert 45 <= out[2].removed_words <= 60 and out[2].text.startswith(f"Inserted {texts[3][:300]}")
+    words, left = passage.split(), out[2].text
+    assert left.startswith(f"Inserted {texts[3]}\n"[:-20]) and len(left.split()) + out[2].removed_words == 141
+    assert not any(" ".join(words[i : i + 50]) in left for i in range(11))
 
 
 def test_licence_expressions():
