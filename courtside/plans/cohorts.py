@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import full_name, parse_yyyymmdd
 from courtside.plans.inputs import Inputs
-from courtside.plans.ranks import official_rankings
 
 
-def year_end_rows(official: DataFrame, registry: DataFrame, max_rank: int = 100) -> DataFrame:
+def year_end_rows(issues: DataFrame, registry: DataFrame, max_rank: int = 100) -> DataFrame:
     """Rows of each year's last issue with rank <= max_rank, with biography and age.
 
     The issue list has one date per calendar year, so it is broadcast into
     the semi-join; repeated rows and unknown players are kept.
     """
-    dated = official.where(F.col("ranking_date").isNotNull())
+    dated = issues.where(F.col("ranking_date").isNotNull())
     last = dated.groupBy(F.year("ranking_date").alias("y")).agg(F.max("ranking_date").alias("ranking_date"))
     rows = dated.join(F.broadcast(last.select("ranking_date")), "ranking_date", "left_semi") \
         .where(F.col("rank") <= max_rank)
@@ -41,7 +40,9 @@ def mean_ages(top: DataFrame, max_rank: int = 50) -> DataFrame:
 
 
 def year_end_of(t: Inputs) -> DataFrame:
-    return year_end_rows(official_rankings(t.ranking_feed, t.player_registry), t.player_registry)
+    issues = t.ranking_feed.select(parse_yyyymmdd("ranking_date").alias("ranking_date"), "rank",
+                                   F.col("player").alias("player_id"))
+    return year_end_rows(issues, t.player_registry)
 
 
 # Jobs ---------------------------------------------------------------------------------------

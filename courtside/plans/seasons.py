@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside import config
 from courtside.functions.columns import label_from, season_of
+from courtside.operators.keys import join_null_safe
 from courtside.operators.numbering import global_row_number
 from courtside.operators.topk import top_k, total_order
 from courtside.plans import players
@@ -50,14 +51,16 @@ ROUND_OPP = [("opp_r128", "R128"), ("opp_r64", "R64"), ("opp_r32", "R32"), ("opp
 
 
 def event_runs(scored: DataFrame, k: int = config.TOP_K) -> DataFrame:
-    """Best (player, event) totals with the opponent met in each round, in one aggregate."""
-    runs = (scored.groupBy(*PLAYER, "tourney_id")
-            .agg(F.sum(F.col("points") + F.col("bonus")).alias("total"),
-                 F.min("tourney_name").alias("tourney_name"),
-                 *[F.min(F.when(F.col("round") == r, F.col("opp_name"))).alias(c)
-                   for c, r in ROUND_OPP]))
-    top = top_k(runs, total_order("total", [*PLAYER, "tourney_id"]), k)
-    return top.select("position", "name", "country", "tourney_id", "tourney_name",
+    """Best (player, event) totals with the opponent met in each round.
+
+    Only the ``k`` best runs, a broadcast of that many rows, look up their opponents.
+    """
+    event = [*PLAYER, "tourney_id"]
+    runs = scored.groupBy(*event).agg(F.sum(F.col("points") + F.col("bonus")).alias("total"))
+    top = F.broadcast(top_k(runs, total_order("total", event), k))
+    matches = join_null_safe(scored.select(*event, "tourney_name", "round", "opp_name"), top, event)
+    met = [F.min(F.when(F.col("round") == r, F.col("opp_name"))).alias(c) for c, r in ROUND_OPP]
+    return matches.groupBy("position", *event, "total").agg(F.min("tourney_name").alias("tourney_name"), *met).select("position", "name", "country", "tourney_id", "tourney_name",
                       season_of("tourney_id").alias("season"), "total",
                       *[c for c, _ in ROUND_OPP])
 
