@@ -7,10 +7,9 @@ scores and biography (stored, partitioned by tournament name so that a
 per-tournament report reads only its folder), and row counts per stage.
 
 Outputs live under ``<work root>/courtside/men/<fingerprint>/`` where the
-fingerprint covers the input files and the library version.  Each table is
-published by renaming a finished staging folder, so a rerun over the same
-inputs reuses complete tables, and a run stopped at any point leaves either
-nothing or a whole table.  New input files change the fingerprint, and the
+fingerprint covers the input files and the library version.  Each table counts
+once it is finished, so a rerun over the same inputs reuses complete tables,
+and a run stopped at any point leaves either nothing or a whole table.  New input files change the fingerprint, and the
 whole build reruns, as it must: the fitted curve, and so every score,
 depends on all matches.
 """
@@ -25,16 +24,20 @@ from pyspark.sql import functions as F
 from courtside.plans import bio, ingest
 from courtside.plans.inputs import MEN_INPUTS, Inputs
 from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks, date_ranks
-from courtside.plans.scoring import MenScoring, curve, fit, score
+from courtside.plans.scoring import MenScoring, curve, fit, mirror, score
 from courtside.session import work_root
 from courtside.sources.tables import (
-    code_digest, input_fingerprint, is_published, publish, stored_path,
+    input_fingerprint, publish, published, stored_path,
 )
 
 SCORED_COLUMNS = ["tourney_id", "tourney_name", "date", "match_num", "player_id", "opp_id", "name",
                   "opp_name", "rank", "opp_rank", "round", "round_ord", "score", "result", "points",
                   "bonus", "dob", "ioc", "country", "height", "hand"]
 
+#: Raise it when a job can no longer continue from the state that an earlier release stored.
+STATE_LAYOUT = 2
+
+
 def output_base(spark: SparkSession, root: str, tour: str = "men",
                 inputs: list[str] = MEN_INPUTS) -> str:
     """Folder of the stored outputs built from the tables under ``root``.
@@ -50,11 +53,10 @@ def output_base(spark: SparkSession, root: str, tour: str = "men",
 def state_base(spark: SparkSession, root: str, name: str) -> str:
     """Folder of long-lived state for the input folder ``root`` (stream checkpoints, upsert stores).
 
-    Named by the folder and the library's code, not by the files in it, so
-    the state survives new files arriving and a job resumes instead of
-    starting over.
+    Named by the folder and the layout of the state, not by the files in it
+    or the library's code, so a job resumes after new files or a new release.
     """
-    key = hashlib.sha256(f"{code_digest()}|{name}|{root.rstrip('/')}".encode()).hexdigest()[:20]
+    key = hashlib.sha256(f"{STATE_LAYOUT}|{name}|{root.rstrip('/')}".encode()).hexdigest()[:20]
     return stored_path(f"{work_root(spark)}/courtside", name, key)
 
 
@@ -70,51 +72,55 @@ def stage_counts(t: Inputs, xwalk: DataFrame, canonical: DataFrame, scored: Data
                    F.count_if("lost").alias("lost_namesakes"))
     xw_long = xw.unpivot([], ["crosswalk_matched", "crosswalk_minted", "lost_namesakes"],
                          "metric", "value")
-    parts = [n(primary, "primary_matches"), n(secondary, "secondary_matches")]
-    merged = parts[0].select(F.lit("merged_matches").alias("metric"), "value") \
-        .unionByName(parts[1].select(F.lit("merged_matches").alias("metric"), "value")) \
-        .groupBy("metric").agg(F.sum("value").alias("value"))
-    parts += [merged, n(canonical, "canonical_matches"),
-              n(canonical, "player_results").select("metric", (F.col("value") * 2).alias("value")),
-              n(scored, "scored_rows"), xw_long]
+    parts = [n(primary, "primary_matches"), n(secondary, "secondary_matches"),
+             n(ingest.merged_matches(primary, secondary, xwalk), "merged_matches"),
+             n(canonical, "canonical_matches"), n(mirror(canonical), "player_results"),
+             n(scored, "scored_rows"), xw_long]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("metric", F.col("value").cast("long").alias("value"))
 
 
+MEN_TABLES = ["events", "date_ranks", "canonical_matches", "win_rates", "win_curve_fit",
+              "points_curve", "scored", "stage_row_counts"]
+
+
+def finished_tables(spark: SparkSession, base: str, names: list[str]) -> dict[str, str] | None:
+    """Where the stored tables ``names`` of a build lie; None unless all are finished."""
+    found = {name: published(spark, f"{base}/{name}") for name in names}
+    return found if all(found.values()) else None
+
+
 def build(spark: SparkSession, root: str) -> dict[str, str]:
     """Run (or reuse) the men's scored build; returns the stored table paths."""
     base = output_base(spark, root)
-    paths = {name: f"{base}/{name}"
-             for name in ("events", "date_ranks", "canonical_matches", "win_rates", "win_curve_fit",
-                          "points_curve", "scored", "stage_row_counts")}
-    if all(is_published(spark, p) for p in paths.values()):
+    paths = finished_tables(spark, base, MEN_TABLES)
+    if paths:
         return paths
+    paths = {}
+
+    def store(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        paths[name] = publish(rows, f"{base}/{name}", partition_by)
+        return spark.read.parquet(paths[name])
+
     ranks = MenRanks(spark, root)
     # The event dates and the (date, name) rank lookups are small and read
     # several times (each side of a match, the as-of inputs), so they are
     # stored once instead of being recomputed from the feeds each time.
-    publish(ranks.events, paths["events"])
-    events = spark.read.parquet(paths["events"])
-    publish(date_ranks(ranks.official, ranks.t.name_rankings, events), paths["date_ranks"])
-    lookup = spark.read.parquet(paths["date_ranks"])
-    publish(ranks.canonical(events=events, lookup=lookup), paths["canonical_matches"])
-    canonical = spark.read.parquet(paths["canonical_matches"]).select(*CANONICAL_COLUMNS)
+    events = store("events", ranks.events)
+    lookup = store("date_ranks", date_ranks(ranks.official, ranks.t.name_rankings, events))
+    canonical = store("canonical_matches", ranks.canonical(events=events, lookup=lookup)) \
+        .select(*CANONICAL_COLUMNS)
     s = MenScoring(spark, root, canonical=canonical)
-    publish(s.rates.coalesce(1), paths["win_rates"])
-    rates = spark.read.parquet(paths["win_rates"])
-    publish(fit(rates).coalesce(1), paths["win_curve_fit"])
-    coefficients = spark.read.parquet(paths["win_curve_fit"])
-    publish(curve(rates, coefficients).coalesce(1), paths["points_curve"])
-    points = spark.read.parquet(paths["points_curve"])
+    rates = store("win_rates", s.rates.coalesce(1))
+    coefficients = store("win_curve_fit", fit(rates).coalesce(1))
+    points = store("points_curve", curve(rates, coefficients).coalesce(1))
     registry = bio.merged_registry_of(ranks.t, ranks.xwalk)
     scored = bio.attach_bio(score(s.results, points), registry, ranks.t.player_notes,
                             ranks.t.country_names)
-    publish(scored.select(*SCORED_COLUMNS), paths["scored"], partition_by=["tourney_name"])
-    stored = spark.read.parquet(paths["scored"])
-    publish(stage_counts(ranks.t, ranks.xwalk, canonical, stored).coalesce(1),
-            paths["stage_row_counts"])
+    scored = store("scored", scored.select(*SCORED_COLUMNS), partition_by=["tourney_name"])
+    store("stage_row_counts", stage_counts(ranks.t, ranks.xwalk, canonical, scored).coalesce(1))
     return paths
 
 

@@ -3,6 +3,7 @@ incremental keyed upsert of arriving rows."""
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from courtside import config
 from courtside.functions.columns import parse_yyyymmdd
 from courtside.plans import ingest
-from courtside.plans.build import state_base
+from courtside.plans.build import output_base, state_base
 from courtside.plans.inputs import Inputs
 from courtside.sources.tables import append_log_entry, latest_log_entry, publish
 
@@ -38,8 +39,8 @@ def file_counts(feed: DataFrame) -> DataFrame:
 RULES = ["bad_date", "missing_id", "self_match", "bad_round", "duplicate"]
 
 
-def validate(feed: DataFrame, salts: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split a feed into (valid rows, quarantined rows with a reason).
+def checked(feed: DataFrame, salts: int | None = None) -> DataFrame:
+    """Every feed row, unchanged, with the ``reason`` for its quarantine (null for a valid row).
 
     The reason is the first failing rule: bad_date, missing_id, self_match,
     bad_round, then duplicate - every exact copy after the first.  Copies
@@ -63,13 +64,29 @@ def validate(feed: DataFrame, salts: int | None = None) -> tuple[DataFrame, Data
         *cols, "__rule", "__salt", "__first_salt",
         F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))
     repeat = (F.col("__salt") != F.col("__first_salt")) | (F.col("__copy") > 1)
-    rows = rows.withColumn("reason", F.coalesce(F.col("__rule"), F.when(repeat, F.lit("duplicate"))))
-    valid = rows.where(F.col("reason").isNull()).select(*cols)
+    return rows.select(*cols, F.coalesce(F.col("__rule"), F.when(repeat, F.lit("duplicate"))).alias("reason"))
+
+
+def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows with the feed's own columns, and quarantined rows with their reason."""
+    valid = rows.where(F.col("reason").isNull()).drop("reason", "quarantined")
     quarantine = rows.where(F.col("reason").isNotNull()).select(
         "tourney_id", "match_num", "ingested_at", "reason")
     return valid, quarantine
 
 
+def store_checked(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Check the primary feed, store both outcomes and return (valid, quarantined) as stored.
+
+    Both are written by one job and appear together, each in a partition of its own.
+    """
+    target = f"{output_base(spark, root, 'feed_check', ['match_feed'])}/checked"
+    rows = checked(Inputs(spark, root).match_feed)
+    rows = rows.withColumn("quarantined", F.col("reason").isNotNull())
+    stored = publish(rows, target, partition_by=["quarantined"])
+    return split_checked(spark.read.schema(rows.schema).parquet(stored))
+
+
 UPSERT_COLUMNS = ["tourney_id", "match_num", "tourney_name", "tourney_date", "winner_id",
                   "loser_id", "winner_name", "loser_name", "winner_rank", "loser_rank", "round",
                   "score", "ingested_at"]
@@ -133,8 +150,9 @@ def upsert(spark: SparkSession, store: str, arrivals: DataFrame) -> DataFrame:
         latest = (merged.groupBy("tourney_id", "match_num")
                   .agg(F.max_by(F.struct(*UPSERT_COLUMNS, "part"), F.col("ingested_at")).alias("r"))
                   .select("r.*"))
-        version = f"v{seq + 1:012d}"
-        publish(latest, f"{store}/parts/{version}", partition_by=["part"])
+        # A run that stopped before its log entry may have left a version of fewer arrivals.
+        target = f"{store}/parts/v{seq + 1:012d}-{uuid.uuid4().hex}"
+        version = publish(latest, target, partition_by=["part"]).removeprefix(f"{store}/parts/")
         for k in touched:
             next_manifest[k] = f"{version}/part={k}"
     new_mark = new.agg(F.max("ingested_at").cast("string")).first()[0] or mark
@@ -153,8 +171,8 @@ def source_file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_match_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Primary feed rows that break a rule, with the first failing rule."""
-    return validate(Inputs(spark, root).match_feed)[1]
+    """Primary feed rows that break a rule, with the first failing rule; valid rows are stored too."""
+    return store_checked(spark, root)[1]
 
 
 def incremental_match_upsert(spark: SparkSession, root: str) -> DataFrame:

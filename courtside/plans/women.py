@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from courtside import config
 from courtside.functions.columns import parse_yyyymmdd
 from courtside.operators.topk import top_k, total_order
-from courtside.plans import ingest, players, ranks, scoring
+from courtside.plans import bio, countries, ingest, players, ranks, scoring
 from courtside.plans.rivalries import rivalry_table
-from courtside.plans.build import output_base
+from courtside.plans.build import finished_tables, output_base
 from courtside.plans.inputs import WOMEN_INPUTS, Inputs
-from courtside.sources.tables import is_published, publish
+from courtside.sources.tables import publish
 
 
 def canonical_event_id(tourney_id: str = "tourney_id", tourney_date: str = "tourney_date") -> Column:
@@ -78,23 +78,30 @@ def women_bio(scored: DataFrame, registry: DataFrame) -> DataFrame:
 WOMEN_SCORED_COLUMNS = [*scoring.RESULT_COLUMNS, "points", "bonus", "dob", "hand", "height", "ioc"]
 
 
+WOMEN_TABLES = ["events", "date_ranks", "canonical_matches", "win_rates", "points_curve", "scored"]
+
+
 def women_build(spark: SparkSession, root: str) -> dict[str, str]:
+    """Run (or reuse) the women's scored build; returns the stored table paths."""
     base = output_base(spark, root, tour="women", inputs=WOMEN_INPUTS)
-    paths = {name: f"{base}/{name}" for name in ("events", "date_ranks", "canonical_matches", "scored")}
-    if all(is_published(spark, p) for p in paths.values()):
+    paths = finished_tables(spark, base, WOMEN_TABLES)
+    if paths:
         return paths
+    paths = {}
+
+    def store(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        paths[name] = publish(rows, f"{base}/{name}", partition_by)
+        return spark.read.parquet(paths[name])
+
     tour = WomenTour(spark, root)
-    publish(tour.events, paths["events"])
-    events = spark.read.parquet(paths["events"])
-    publish(ranks.date_ranks(tour.official, None, events), paths["date_ranks"])
-    lookup = spark.read.parquet(paths["date_ranks"])
-    publish(tour.canonical(events, lookup), paths["canonical_matches"])
-    canon = spark.read.parquet(paths["canonical_matches"]).select(*ranks.CANONICAL_COLUMNS)
+    events = store("events", tour.events)
+    lookup = store("date_ranks", ranks.date_ranks(tour.official, None, events))
+    canon = store("canonical_matches", tour.canonical(events, lookup)).select(*ranks.CANONICAL_COLUMNS)
     results = scoring.mirror(canon)
-    rates = scoring.win_rates(results)
-    points = scoring.curve(rates, scoring.fit(rates))
+    rates = store("win_rates", scoring.win_rates(results).coalesce(1))
+    points = store("points_curve", scoring.curve(rates, scoring.fit(rates)).coalesce(1))
     scored = women_bio(scoring.score(results, points), tour.t.women_registry)
-    publish(scored.select(*WOMEN_SCORED_COLUMNS), paths["scored"], partition_by=["tourney_name"])
+    store("scored", scored.select(*WOMEN_SCORED_COLUMNS), partition_by=["tourney_name"])
     return paths
 
 
@@ -143,3 +150,9 @@ def women_round_table(spark: SparkSession, root: str) -> DataFrame:
 def women_rivalries(spark: SparkSession, root: str) -> DataFrame:
     """Women's slam rivalries with at least six meetings, walkovers left out."""
     return rivalry_table(women_scored(spark, root), config.RIVALRY_MIN_MEETINGS)
+
+
+def women_country_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Top 25 countries by women's slam points, with a column for each tournament."""
+    named = bio.with_country(women_scored(spark, root), Inputs(spark, root).country_names)
+    return countries.country_board(named)

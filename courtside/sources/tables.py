@@ -1,8 +1,8 @@
 """Table access: Parquet feeds, CSV feeds read by header, and atomic outputs.
 
-Stored outputs are published by writing into a staging folder and renaming
-it into place, so a reader sees either no table or a complete one, and a job
-stopped halfway leaves nothing that a rerun would mistake for output.  Each
+Stored outputs count once their writer has marked them as finished, so a
+reader sees either no table or a complete one, and a job stopped halfway
+leaves nothing that a rerun would mistake for output.  Each
 output folder is named by a fingerprint of the inputs it was built from, so a
 rerun over unchanged inputs finds the finished table and new input files lead
 to a fresh build.
@@ -30,7 +30,7 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     """
     base = root.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}.csv", f"{base}/{name}"):
-        if is_published(spark, candidate):
+        if path_exists(spark, candidate):
             return candidate
     return f"{base}/{name}.parquet"
 
@@ -136,41 +136,44 @@ def stored_path(base: str, name: str, fingerprint: str) -> str:
     return f"{base.rstrip('/')}/{name}/{fingerprint}"
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     _, fs, jpath = _filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
-            staging_dir: str | None = None) -> str:
-    """Write ``df`` as Parquet at ``path`` atomically; keep an existing table.
+_FINISHED = "_finished-"
 
-    The rows go to a fresh staging folder beside the target, which is then
-    renamed to the target.  If the target already exists (a finished earlier
-    run over the same inputs) it is left as it is and the staging folder is
-    removed: this run made it, so removing it is safe.
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """Folder with the rows of the stored table ``path``; None if no writer has finished it."""
+    _, fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return None
+    marks = [(st.getModificationTime(), st.getPath().getName()) for st in fs.listStatus(jpath)
+             if st.getPath().getName().startswith(_FINISHED)]
+    return f"{path}/{min(marks)[1].removeprefix(_FINISHED)}" if marks else None
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Store ``df`` as table ``path`` unless it is already there; return the folder with its rows.
+
+    Every writer fills a folder of its own under ``path`` and then adds an
+    empty mark beside it.  Readers take the folder that was marked first, so
+    several writers at once, or one that stopped halfway, never disturb each
+    other.  Nothing is renamed, which object stores would do by copying.
     """
     spark = df.sparkSession
-    if is_published(spark, path):
-        return path
-    leaf = path.rstrip("/").rsplit("/", 1)[-1]
-    if staging_dir:
-        staging = f"{staging_dir.rstrip('/')}/{leaf}.staging-{uuid.uuid4().hex}"
-    else:
-        staging = f"{path}.staging-{uuid.uuid4().hex}"
+    found = published(spark, path)
+    if found:
+        return found
+    version = uuid.uuid4().hex
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    jvm, fs, jdst = _filesystem(spark, path)
-    jsrc = jvm.org.apache.hadoop.fs.Path(staging)
-    fs.mkdirs(jdst.getParent())
-    if not fs.rename(jsrc, jdst):
-        if fs.exists(jdst):
-            fs.delete(jsrc, True)
-        else:
-            raise RuntimeError(f"could not publish {staging} as {path}")
-    return path
+    writer.parquet(f"{path}/{version}")
+    _, fs, mark = _filesystem(spark, f"{path}/{_FINISHED}{version}")
+    fs.create(mark, False).close()
+    return published(spark, path)
 
 
 def append_log_entry(spark: SparkSession, folder: str, seq: int, text: str) -> None:

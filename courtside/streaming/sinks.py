@@ -1,8 +1,7 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
 A micro-batch may be replayed after a restart with the same batch id.  Each
-sink publishes a batch's output under a name derived from that id, through an
-atomic rename, and skips a batch whose output is already published - so a
+sink publishes a batch's output under a name derived from that id and skips a batch whose output is already published - so a
 replay neither doubles nor loses rows.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.sources.tables import (
-    _filesystem, append_log_entry, is_published, latest_log_entry, publish,
+    _filesystem, append_log_entry, latest_log_entry, publish, published,
 )
 
 
@@ -20,8 +19,9 @@ def _parts(spark: SparkSession, root: str) -> list[str]:
     _, fs, jroot = _filesystem(spark, root)
     if not fs.exists(jroot):
         return []
-    return sorted(f"{root}/{st.getPath().getName()}" for st in fs.listStatus(jroot)
-                  if st.getPath().getName().startswith("batch="))
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jroot))
+    found = [published(spark, f"{root}/{name}") for name in names if name.startswith("batch=")]
+    return [path for path in found if path]
 
 
 class NewKeysSink:
@@ -46,10 +46,10 @@ class NewKeysSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{self.root}/batch={batch_id:012d}"
-        if is_published(spark, target):
+        if published(spark, target):
             return
         new = batch.where(F.col("__first_seen") == F.col("__batch_ts")).select(*self.keys, "__row.*")
-        publish(new.select(*self.columns), target, staging_dir=f"{self.root}/_staging")
+        publish(new.select(*self.columns), target)
 
 
 class TotalsSink:
@@ -76,20 +76,20 @@ class TotalsSink:
         head = latest_log_entry(spark, f"{self.root}/_log")
         if head is None:
             return None
-        return self.finish(spark.read.parquet(f"{self.root}/{head[1]}"))
+        return self.finish(spark.read.parquet(published(spark, f"{self.root}/{head[1]}")))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         name = f"v{batch_id:012d}"
         target = f"{self.root}/{name}"
-        if not is_published(spark, target):
+        if not published(spark, target):
             new = batch.where(F.col("__first_seen") == F.col("__batch_ts")).select(*self.keys, "__row.*")
             sums = self.measure(new.select(*self.columns)).select(*self.group, *self.sums)
             head = latest_log_entry(spark, f"{self.root}/_log")
             if head is not None:
-                sums = sums.unionByName(spark.read.parquet(f"{self.root}/{head[1]}"))
+                sums = sums.unionByName(spark.read.parquet(published(spark, f"{self.root}/{head[1]}")))
             merged = sums.groupBy(*self.group).agg(*[F.sum(c).alias(c) for c in self.sums])
-            publish(merged, target, staging_dir=f"{self.root}/_staging")
+            publish(merged, target)
         append_log_entry(spark, f"{self.root}/_log", batch_id + 1, name)
 
 

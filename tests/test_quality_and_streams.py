@@ -28,7 +28,7 @@ def test_validate_routes_each_row_to_its_first_failing_rule(spark):
             ("a", 1, 20200101, 1, 2, "F", t), ("b", 1, 20201301, None, 2, "F", t),
             ("c", 1, 20200101, None, 2, "XX", t), ("d", 1, 20200101, 3, 3, "F", t),
             ("e", 1, 20200101, 3, 4, "RR", t), ("f", 1, 20200101, 3, 4, None, t)]
-    valid, bad = quality.validate(spark.createDataFrame(rows, schema))
+    valid, bad = quality.split_checked(quality.checked(spark.createDataFrame(rows, schema)))
     got = sorted((r["tourney_id"], r["reason"]) for r in bad.collect())
     assert got == [("a", "duplicate"), ("a", "duplicate"), ("b", "bad_date"), ("c", "missing_id"),
                    ("d", "self_match"), ("e", "bad_round"), ("f", "bad_round")]
@@ -43,7 +43,7 @@ def test_validate_keeps_one_copy_of_a_row_repeated_across_partitions_and_salts(s
     nulls = ("n", None, 20210501, 5, 6, "QF", None)
     rows = [hot] * 500 + [nulls] * 3 + [("k", 1, 20210501, 5, 6, "F", t)]
     feed = spark.createDataFrame(rows, schema).repartition(4)
-    valid, bad = quality.validate(feed, salts=3)
+    valid, bad = quality.split_checked(quality.checked(feed, salts=3))
     got = sorted((r["tourney_id"], r["reason"]) for r in bad.collect())
     assert got == [("h", "duplicate")] * 499 + [("n", "duplicate")] * 2
     assert sorted(r["tourney_id"] for r in valid.collect()) == ["h", "k", "n"]
@@ -199,3 +199,14 @@ def test_registered_stream_resumes_when_files_arrive_and_build_moves_on(spark, s
     expected = slam_rows(feed).select(*jobs.INGEST_COLUMNS).dropDuplicates(["tourney_id", "match_num"])
     assert final.count() == expected.count() >= n_first
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_both_outcomes_of_the_feed_check_are_stored_and_add_up_to_the_feed(spark):
+    root = str(data_dir() / "odd")
+    feed = small_feed(spark)
+    valid, quarantined = quality.store_checked(spark, root)
+    assert valid.columns == feed.columns
+    assert valid.count() + quarantined.count() == feed.count()
+    assert quarantined.where("reason is null").count() == 0
+    assert valid.exceptAll(feed).count() == 0
+    assert sorted(quality.validate_match_feed(spark, root).collect()) == sorted(quarantined.collect())

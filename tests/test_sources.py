@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from courtside.plans import ingest, players
-from courtside.sources import schemas
+from courtside.sources import schemas, tables
 from courtside.sources.tables import read_table, table_path
 
 MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -69,3 +69,19 @@ def test_streaming_ingest_reads_a_csv_feed_by_header_name(spark, csv_root, scrat
     from_parquet = jobs.ingest_matches(spark, odd, f"{scratch}/parquet")
     assert from_csv.count() > 0
     assert rows(from_csv) == rows(from_parquet)
+
+
+def test_two_writers_that_both_find_no_table_leave_one_whole_table(spark, scratch, monkeypatch):
+    path, first = f"{scratch}/table", tables.published
+    one = tables.publish(spark.range(5), path)
+    answers = iter([None])  # the second writer looked before the first had finished
+    monkeypatch.setattr(tables, "published", lambda *args: next(answers, first(*args)))
+    assert tables.publish(spark.range(5), path) == one == first(spark, path)
+    assert spark.read.parquet(one).count() == 5
+
+
+def test_a_table_whose_writer_stopped_halfway_does_not_count(spark, scratch):
+    path = f"{scratch}/table"
+    spark.range(3).write.parquet(f"{path}/stopped")
+    assert tables.published(spark, path) is None
+    assert spark.read.parquet(tables.publish(spark.range(5), path)).count() == 5
