@@ -158,3 +158,22 @@ def player_event_points(spark: SparkSession, root: str) -> DataFrame:
 def tournament_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """For each slam, its top 25 men by points earned there, with titles and finals."""
     return tournament_board(scored_table(spark, root))
+
+
+def entry_ranks(results: DataFrame) -> DataFrame:
+    """Each player's rank on entering each event: that of the first match that has one.
+
+    Matches count in the order of their rounds; ids keep namesakes apart, and sides without an id
+    are left out.
+    """
+    order = F.struct(F.col("round_ord").isNull(), "round_ord", "match_num", F.col("result") != "winner")
+    first = F.min_by(F.struct("name", "tourney_name", "date"), order)
+    ranked = F.min_by("rank", F.when(F.col("rank").isNotNull(), order))
+    found = (results.where(F.col("player_id").isNotNull()).groupBy("player_id", "tourney_id")
+             .agg(first.alias("first"), ranked.alias("rank")))
+    return found.select("player_id", "first.name", "tourney_id", "first.tourney_name", "first.date", "rank")
+
+
+def player_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each man's rank on entering each slam of the career."""
+    return entry_ranks(scored_table(spark, root))

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.plans import countries, players, scoring
+from courtside.plans import countries, players, scoring, seasons
 
 RESULT_SCHEMA = ("tourney_id string, tourney_name string, date date, match_num int, player_id long, "
                  "opp_id long, name string, opp_name string, rank int, opp_rank int, round string, "
@@ -84,3 +84,29 @@ def test_flat_fit_is_an_error(spark):
     rates = spark.createDataFrame([(1, 0.5), (2, 0.5)], "rank int, win_rate double")
     with pytest.raises(Exception):
         scoring.fit(rates).collect()
+
+
+def test_rank_on_entry_is_the_first_known_one_in_round_order(spark):
+    d = dt.date(1990, 6, 25)
+
+    def side(player, num, rnd, ordn, rank, result="winner", name="A", event="1990-540"):
+        return (event, "Wimbledon", d, num, player, 9, name, "Z", rank, None, rnd, ordn, None, result)
+
+    rows = [
+        side(1, 1, "R128", 1, None), side(1, 90, "R64", 2, 12), side(1, 110, "R32", 3, 7),
+        side(2, 2, "R128", 1, None), side(2, 1, "R128", 1, 40, "loser"),  # a namesake
+        side(3, 5, "F", 7, None, name="C"),
+        side(4, 6, None, None, 3, name="D"), side(4, 7, "R128", 1, 5, name="D"),
+        side(None, 8, "R128", 1, 1, name="E"),
+        side(1, 1, "R128", 1, 8, event="1991-540"),
+    ]
+    got = players.entry_ranks(spark.createDataFrame(rows, RESULT_SCHEMA)).collect()
+    assert {(r["player_id"], r["tourney_id"]): r["rank"] for r in got} == {
+        (1, "1990-540"): 12, (2, "1990-540"): 40, (3, "1990-540"): None, (4, "1990-540"): 5, (1, "1991-540"): 8}
+    assert len(got) == 5
+
+
+def test_best_runs_name_the_opponent_of_each_round(spark, scored):
+    best = seasons.event_runs(scored, k=2).orderBy("position").collect()
+    assert [(r["name"], r["opp_sf"], r["opp_f"], r["opp_qf"]) for r in best] == [("C", "B", "A", None), ("A", "D", "C", None)]
+    assert best[0]["total"] == pytest.approx(170) and best[0]["tourney_name"] == "Wimbledon"
