@@ -9,6 +9,7 @@ merge, whose lengths are powers of two and need no padding either.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Leftover windows that one task merges.
 MERGED_AT_ONCE = 4096
 _CACHED_WORDS = 400_000
+_WORDS_AT_ONCE = 8192
 _ID_BYTES = 4
 
 
@@ -97,22 +99,33 @@ class Packer:
 
 
 class WordIds(dict):
-    """Ids of a word, as bytes. Blanks separate tokens, so a text's ids are those of its words in order."""
+    """Ids of words, as bytes. Blanks separate tokens, so a text's ids are those of its words in order."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        if len(self) >= _CACHED_WORDS:
+    def _learn(self, words: list[bytes]) -> None:
+        for low in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[low : low + _WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
+            for word, encoding in zip(some, found, strict=True):
+                ids = encoding.ids
+                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def of(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Ids of each text; words that are new to the cache are encoded together."""
+        split = [(t or b"").split() for t in texts]
+        words = set().union(*split)
+        new = words - self.keys()
+        if len(self) + len(new) > _CACHED_WORDS:
             self.clear()
-        self[word] = out = b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
-        return out
-
-    def of(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or b"").split()))
+            new = words
+        self._learn(list(new))
+        for own in split:
+            yield b"".join(map(self.__getitem__, own))
 
 
 def _rows(windows: Iterable[tuple[int | None, list[Piece]]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -152,8 +165,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, windows: int = O
 
         def filled(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[tuple[int, list[Piece]]]:
             nonlocal base
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = words.of(text) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.of(texts), strict=True):
+                ids += end
                 for window in packer.add(Piece(doc_id, 0, ids, len(ids) // _ID_BYTES)):
                     yield 2 * base, window
                     base += 1
