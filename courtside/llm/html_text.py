@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 The markup is stripped into lines, one per block element. Lines of menus, headers, footers, forms,
-adverts and the like, and lines that consist mostly of links, weigh nothing. The weights are summed
-over a sliding window: where the sum surges from nothing a stretch of text begins, where it dives back
-it ends. The longest stretch and those of comparable length are the article.
+adverts and the like are left out. The others weigh as much as their text, but lists of links outside
+an article element weigh nothing. The weights are summed over a sliding window: the article begins where
+the sum first surges from nothing and ends where it last dives back. All lines in between belong to it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from courtside.llm.batches import read_table, text_runs
 
 #: Lines per window.
 WINDOW = 3
-#: Stretches shorter than this share of the longest are left out.
-COMPARABLE = 0.3
 _TAG = re.compile(r"<!--|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?")
 #: Elements without article text.
 _ASIDE = frozenset(
@@ -37,6 +35,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr"
     " img".split()
 )
+#: Blocks of running text, whatever they link to.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 #: Words in class, id and role attributes that mark what surrounds an article.
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*"
@@ -53,17 +53,21 @@ class Line(NamedTuple):
 
 
 def lines_of(page: str) -> list[Line]:
-    """Strip the markup: one line per block, weighing its characters outside links, or 0 outside the article."""
+    """Strip the markup: one line per block that isn't marked as a menu or the like.
+
+    A line weighs its characters, or 0 if it is mostly links and neither prose nor in an article element.
+    """
     lines: list[Line] = []
     parts: list[str] = []
     linked, in_link, aside, depth, at = 0, False, "", 0, 0
+    block, articles = "", 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            own = sum(map(len, parts))
-            lines.append(Line(text, 0 if aside or 2 * linked > own else len(text)))
+        if text and not aside:
+            links = 2 * linked > sum(map(len, parts)) and not articles and block not in _PROSE
+            lines.append(Line(text, 0 if links else len(text)))
         parts.clear()
         linked = 0
 
@@ -108,6 +112,9 @@ def lines_of(page: str) -> list[Line]:
             continue
         if name not in _INLINE:
             close()
+            block = "" if ends else name
+        if name in ("article", "main"):
+            articles = max(0, articles + (-1 if ends else 1))
         if not ends and name not in _VOID and not attributes.endswith("/") and name not in ("html", "body", "article", "main"):
             names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
             if name in _ASIDE or names and _MARKED.search(names):
@@ -118,18 +125,16 @@ def lines_of(page: str) -> list[Line]:
 
 
 def main_text(page: str, window: int = WINDOW) -> str:
-    """Text between the surge and dive points of the page's longest stretches."""
+    """Text between the page's first surge and its last dive."""
     lines = lines_of(page)
-    weights = np.array([line.weight for line in lines], dtype=np.int64)
-    if not weights.any():
+    window = min(window, len(lines))
+    if not any(line.weight for line in lines):
         return ""
-    sums = np.convolve(weights, np.ones(window, dtype=np.int64))  # sums[i]: lines i - window + 1 to i
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], sums > 0, [0]))))
-    stretches = [(int(weights[a:b].sum()), a, b) for a, b in zip(edges[0::2], edges[1::2], strict=True)]
-    longest = max(stretches)[0]
-    return " ".join(
-        line.text for total, a, b in stretches if total >= COMPARABLE * longest for line in lines[a:b] if line.weight
-    )
+    sums = np.convolve([line.weight for line in lines], np.ones(window, dtype=np.int64), "valid")  # sums[i]: lines i to i + window - 1
+    filled = np.flatnonzero(sums)
+    begin = filled[0] + window - 1 if filled[0] else 0
+    end = filled[-1] + 1 if filled[-1] < len(sums) - 1 else len(lines)
+    return " ".join(line.text for line in lines[begin:end])
 
 
 def extract(pages: DataFrame) -> DataFrame:

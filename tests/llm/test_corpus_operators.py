@@ -173,6 +173,17 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B First bold text goes on. 1 < 2 <tag> End.", 2: "", 3: "", 4: "plain"}
 
 
+def test_articles_keep_short_parts_and_links():
+    share = '<ul class="share"><li>One<li>Two<li>Three<li>Four</ul>'
+    links = "".join(f'<li><a href="{i}">Source {i}</a>' for i in range(5))
+    story = " ".join(prose(1, 200))
+    page = f"<h1>Head</h1>{share}<p>{story}</p><ul>{links}</ul><p><a href=x>Linked</a></p>{share}<p>End."
+    text = f"Head {story} Source 0 Source 1 Source 2 Source 3 Source 4 Linked End."
+    assert html_text.main_text(page) == text
+    assert html_text.main_text(f"<ul>{links}</ul>{page}<ul>{links}</ul>") == text
+    assert html_text.main_text(f"<article><p>{story}</p><ul>{links}</ul></article>").endswith("Source 4")
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
