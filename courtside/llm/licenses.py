@@ -41,9 +41,16 @@ _FAMILIES = ("agpl", "lgpl", "gpl", "apache", "mit", "bsd", "mpl", "cc-by")
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256)
 )
-_TAGGED = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+_TAGGED = re.compile(rb"spdx-license-identifier:", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
+_NEXT = re.compile(r"\s*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
+_PROSE = re.compile(r"[ \t]+(?!(?:or|and|with)\b)[A-Za-z]", re.IGNORECASE)
+#: Identifiers that look like plain words.
+_PLAIN = frozenset(
+    "blessing checkmk curl diffmark dvipdfm etalab fwlw gnuplot gtkbook hdparm isc lsof magaz mailprio metamail mplus pkgconf"
+    " pnmstitch psfrag psutil radvd snprintf swrule threeparttable ulem unlicense xinetd xlock xpp xzoom zlib".split()
+)
 
 
 def licence_label(identifier: str) -> str:
@@ -105,6 +112,35 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return values[0] if len(values) == 1 and not operand_next else None
 
 
+def leading_expression(text: str) -> str:
+    """The licence expression that ``text`` begins with, up to the first token that can't continue it.
+
+    A plain lower-case word that is no known identifier and has another word after it is prose.
+    """
+    text = text.lstrip(" \t\"'`*[")
+    at, end, depth, operand_next, shouted = 0, 0, 0, True, False
+    while token := _NEXT.match(text, at):
+        name, at = token.group(1), token.end()
+        word = name.lower()
+        if operand_next:
+            if word == "(":
+                depth += 1
+                continue
+            known = word in _PLAIN or licence_label(word) in STRICTNESS
+            if word == ")" or word in _BINDS or name.isalpha() and name.islower() and not (known or shouted) and _PROSE.match(text, at):
+                break
+            operand_next = False
+        elif word in _BINDS:
+            operand_next, shouted = True, name.isupper()
+        elif word == ")" and depth:
+            depth -= 1
+        else:
+            break
+        if not depth and not operand_next:
+            end = at
+    return text[:end]
+
+
 def _automaton() -> object:
     import ahocorasick
 
@@ -140,8 +176,9 @@ def scan_text(text: bytes, automaton: object) -> tuple:
         labels.add(label)
         strictness = max(strictness, STRICTNESS[label])
     if tagged:
-        for expression in _TAGGED.findall(text):
-            if found := evaluate(expression.decode("utf-8", "replace")):
+        for rest in _TAGGED.split(text)[1:]:
+            line = re.match(rb"[^\r\n]*", rest).group().decode("utf-8", "replace")
+            if found := evaluate(leading_expression(line)):
                 labels |= found[0]
                 strictness = max(strictness, found[1])
     first, last = (min(places), max(places)) if places else (None, None)

@@ -161,6 +161,18 @@ def test_licence_phrases_and_tags(spark):
     assert row.labels == "cc-by,gpl,mit,reserved" and row.n_words == 19 and row.score == 1.0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("<!-- SPDX-License-Identifier: MIT --> x", "mit"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "gpl,mit"),
+    ("SPDX-License-Identifier: Apache-2.0 This file is part of it", "apache"),
+    ("SPDX-License-Identifier: MIT and this file is free. SPDX-License-Identifier: (BSD-3-Clause) Next", "bsd,mit"),
+    ("SPDX-License-Identifier: MIT. SPDX-License-Identifier: curl or Zlib", "curl,mit,zlib"),
+    ("SPDX-License-Identifier: tags are short", ""),
+])
+def test_text_after_licence_tags(spark, text, labels):
+    assert licenses.scan(docs(spark, [text])).first().labels == labels
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav>
 <div class="cookie-notice"><div>We use</div> cookies</div><article><h1>A &amp; B</h1><p>First <b>bo</b>ld   text<br>goes on.
 <div class="ad">Buy</div><p>1 < 2 &lt;tag&gt;</p><!-- <p>hidden</p> --><script>var a = "<p>no</p>";</script><p>End.</article>
