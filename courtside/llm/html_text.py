@@ -37,16 +37,25 @@ _INLINE = frozenset(
 )
 #: Blocks of running text, whatever they link to.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
-#: Words in class, id and role attributes that mark what surrounds an article.
+#: Names in class, id and role attributes that mark what surrounds an article: whole, or after a prefix.
 _MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*"
+    r"(?:\S*[_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|comment|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*"
     r"|breadcrumbs?|sidebar|widget|footer|header|masthead|comments?|disqus|replies|share|sharing|social|related|recommended"
-    r"|pagination|toolbar|contentinfo|complementary)(?:$|[\s_-])",
+    r"|pagination|toolbar|contentinfo|complementary)"
+    r"(?:[_-]+(?:bar|body|box|buttons?|container|form|items?|links?|list|posts|section|slot|unit|\d+))*",
     re.IGNORECASE,
 )
+#: Such names tell what a layout holds or lacks.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:has|with|without|no)[_-]", re.IGNORECASE)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
+def _marked(attributes: str) -> bool:
+    """Whether an element's names say that it holds no article text."""
+    names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)).split()
+    return any(_MARKED.fullmatch(name) and not _LAYOUT.search(name) for name in names)
+
+
 class Line(NamedTuple):
     text: str
     weight: int
@@ -60,7 +69,7 @@ def lines_of(page: str) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
     linked, in_link, aside, depth, at = 0, False, "", 0, 0
-    block, articles = "", 0
+    block, articles, begun = "", 0, False
 
     def close() -> None:
         nonlocal linked
@@ -101,6 +110,9 @@ def lines_of(page: str) -> list[Line]:
         if name in _RAW and not ends:
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
+        if aside and not ends and (name == "main" or name == "article" and not begun and not _marked(attributes)):
+            close()  # the element was a wrapper; articles after the first may be comments or teasers
+            aside = ""
         if aside:  # until the element that began it ends; a body or article ends a forgotten one
             if name == aside and not attributes.endswith("/"):
                 depth += -1 if ends else 1
@@ -115,9 +127,9 @@ def lines_of(page: str) -> list[Line]:
             block = "" if ends else name
         if name in ("article", "main"):
             articles = max(0, articles + (-1 if ends else 1))
+            begun = begun or name == "article"
         if not ends and name not in _VOID and not attributes.endswith("/") and name not in ("html", "body", "article", "main"):
-            names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes))
-            if name in _ASIDE or names and _MARKED.search(names):
+            if name in _ASIDE or _marked(attributes):
                 close()
                 aside, depth = name, 1
     close()

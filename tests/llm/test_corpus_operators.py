@@ -196,6 +196,14 @@ def test_articles_keep_short_parts_and_links():
     assert html_text.main_text(f"<article><p>{story}</p><ul>{links}</ul></article>").endswith("Source 4")
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "layout with-comments", "no-banner", "sidebar"])
+def test_wrappers_named_after_their_layout_keep_the_article(name):
+    nested = f'<div class="{name}"><article><p>Text here</p></article></div><div id="comments"><article>Reader</article></div>'
+    assert html_text.main_text(nested) == "Text here"
+    plain = f'<div class="{name}"><p>Text here</p></div>'
+    assert html_text.main_text(plain) == ("" if name == "sidebar" else "Text here")
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
