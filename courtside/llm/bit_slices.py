@@ -71,11 +71,11 @@ class BitSlices:
                 by_weight.setdefault(weight, []).extend(carried)
         return out
 
-    def top_rows(self, query: np.ndarray, k: int, skip: int | None = None) -> np.ndarray:
-        """Positions of the ``k`` rows with the largest scores, without row ``skip``; ties by position."""
+    def top_rows(self, query: np.ndarray, k: int, skip: range = range(0)) -> np.ndarray:
+        """Positions of the ``k`` rows with the largest scores, without the rows ``skip``; ties by position."""
         sure, equal = np.zeros_like(self.everyone), self.everyone.copy()
-        if skip is not None:
-            equal[skip >> 6] &= ~(np.uint64(1) << np.uint64(skip & 63))
+        for row in skip:
+            equal[row >> 6] &= ~(np.uint64(1) << np.uint64(row & 63))
         for plane in reversed(self._sums(query)):
             higher = sure | (equal & plane)
             n = int(np.bitwise_count(higher).sum())
@@ -95,12 +95,12 @@ class BitSlices:
 def top_in_block(
     query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int = K, steps: int = STEPS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best rows of a block for each query, apart from the query's own row."""
+    """The ``k`` best rows of a block for each query, apart from rows with the query's id."""
     queries, rows = (np.floor(steps * x).astype(np.int64) for x in (queries, rows))
     index, found = BitSlices(rows), []
-    own = dict(zip(row_ids.tolist(), range(len(row_ids)), strict=True))
-    for query_id, query in zip(query_ids.tolist(), queries, strict=True):
-        chosen = index.top_rows(query, k, own.get(query_id))
+    own = (np.searchsorted(row_ids, query_ids, side).tolist() for side in ("left", "right"))
+    for query_id, query, low, high in zip(query_ids.tolist(), queries, *own, strict=True):
+        chosen = index.top_rows(query, k, range(low, high))
         found.append((np.full(len(chosen), query_id), row_ids[chosen], rows[chosen] @ query))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -110,11 +110,12 @@ def top_products(vectors: DataFrame, every: int = QUERY_EVERY, k: int = K, steps
 
     ``vectors`` has vec_id and embedding; ids divisible by ``every`` are the queries. Equal scores go
     to the smaller id. Vectors that are null or empty, or hold null or non-finite components or ones
-    of 2**20 and more, take no part. Other columns are left out.
+    of 2**20 and more, take no part. Rows that share an id count as one, with their best score. Other
+    columns are left out.
     """
 
-    def search(*blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return top_in_block(*blocks, k=k, steps=steps)
+    def search(*blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return top_in_block(*blocks, steps=steps)
 
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"), LARGEST))
     return search_blocks(vectors, every, k, search, "long", ROWS_PER_BLOCK, QUERIES_PER_BLOCK)

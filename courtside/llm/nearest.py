@@ -73,14 +73,11 @@ def nearest(vectors: DataFrame, every: int = QUERY_EVERY, k: int = K) -> DataFra
     """The ``k`` nearest vectors of each query, nearest first, equal scores by smaller id.
 
     ``vectors`` has vec_id and embedding; ids divisible by ``every`` are the queries. Vectors that are
-    null, zero or hold null or non-finite components take no part. Other columns are left out.
+    null, zero or hold null or non-finite components take no part. Rows that share an id count as one, with
+    their best score. Other columns are left out.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).where(F.exists("embedding", lambda x: x != 0))
-
-    def search(*blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return nearest_in_block(*blocks, k=k)
-
-    return search_blocks(vectors, every, k, search, "double", ROWS_PER_BLOCK, QUERIES_PER_BLOCK)
+    return search_blocks(vectors, every, k, nearest_in_block, "double", ROWS_PER_BLOCK, QUERIES_PER_BLOCK)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def usable(vector: Column, limit: float = float("inf")) -> Column:
@@ -24,14 +24,25 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _best_per_id(query_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best score of each pair of ids."""
+    order = np.lexsort((-scores, row_ids, query_ids))
+    q, r = query_ids[order], row_ids[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (q[1:] != q[:-1]) | (r[1:] != r[:-1])
+    return q[first], r[first], scores[order][first]
+
+
 def search_blocks(
     rows: DataFrame, every: int, k: int, search: Search, score_type: str, rows_per_block: int, queries_per_block: int
 ) -> DataFrame:
     """The ``k`` best rows for each query among all other rows: query_id, rank, vec_id, score.
 
     ``rows`` has vec_id and embedding; rows whose id is divisible by ``every`` are the queries.
-    ``search`` gets the ids and vectors of a block of queries and a block of rows and returns matching
-    query ids, row ids and scores. Only vectors of equal length meet. Equal scores go to the smaller id.
+    ``search`` gets the ids and vectors of a block of queries and a block of rows, and how many of the best
+    rows to find for each query; it returns matching query ids, row ids and scores. Only vectors of equal
+    length meet. Equal scores go to the smaller id. Rows that share an id and a length count as one, with the
+    best score of any of their vectors.
     """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("width"))
     is_query = F.col("vec_id") % every == 0
@@ -53,9 +64,11 @@ def search_blocks(
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if queries.num_rows and block.num_rows:
             block = block.sort_by("vec_id")
-            found = search(
-                queries["vec_id"].to_numpy(), matrix(queries["embedding"]), block["vec_id"].to_numpy(), matrix(block["embedding"])
-            )
+            query_ids, row_ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+            copies = int(np.unique(row_ids, return_counts=True)[1].max())
+            found = search(query_ids, matrix(queries["embedding"]), row_ids, matrix(block["embedding"]), k * copies)
+            if copies > 1 or len(np.unique(query_ids)) < len(query_ids):
+                found = _best_per_id(*found)
         types = (pa.int64(), pa.int64(), score_arrow)
         return pa.table([pa.array(x).cast(t) for x, t in zip(found, types, strict=True)], names=["query_id", "vec_id", "score"])
 

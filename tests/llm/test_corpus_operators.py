@@ -232,3 +232,10 @@ def test_top_products_equal_all_pairs(vectors):
         scores = numbers @ numbers[i]
         best = [j for j in np.lexsort((np.arange(len(rows)), -scores)) if j != i][:20]
         assert [found[rows[i][0], k + 1] for k in range(20)] == [(rows[j][0], scores[j]) for j in best]
+
+
+@pytest.mark.parametrize("search", [nearest.nearest, bit_slices.top_products])
+def test_repeated_ids_count_once(vectors, search):
+    table = vectors[1].where("vec_id < 200")
+    found, again = (search(t, every=100, k=5).orderBy("query_id", "rank").collect() for t in (table, table.union(table.where("vec_id < 150"))))
+    assert len(found) == 10 and [r[:3] for r in again] == [r[:3] for r in found]
