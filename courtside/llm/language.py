@@ -21,17 +21,15 @@ from pyspark.sql import functions as F
 from courtside.llm.batches import held_out, read_table, text_runs
 
 UNDETERMINED = "und"
-#: Bytes with a symbol of their own, the most frequent first; the others share one.
-SYMBOLS = 94
 _LETTER = re.compile(r"[^\W\d_]")
 _GAP = b"\0\0"
 
 
 class LanguageModel(NamedTuple):
-    """``bits[s]``: code length of a symbol triple in each language; ``symbol``: symbol of each byte."""
+    """``bits[context[a << 8 | b] * n_symbols + c]``: code length of byte c after a and b in each language."""
 
     languages: list[str]
-    symbol: np.ndarray
+    context: np.ndarray
     n_symbols: int
     bits: np.ndarray
 
@@ -62,9 +60,12 @@ def count_triples(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     return texts.mapInArrow(count, "lang string, triple int, n long").groupBy("lang", "triple").agg(F.sum("n").alias("n"))
 
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol after every pair of symbols, for one language's triple counts."""
-    pairs, singles = counts.sum(axis=0), counts.sum(axis=(0, 1))
+def _code_lengths(counts: np.ndarray, last: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Bits of every byte after each context, for one language.
+
+    ``counts[i]`` are the bytes seen after context i, which ends in byte ``last[i]``; ``pairs`` counts byte pairs.
+    """
+    singles = pairs.sum(axis=0)
 
     def level(seen: np.ndarray, allowed: np.ndarray, lower: np.ndarray) -> np.ndarray:
         open_counts = np.where(allowed, seen, 0)
@@ -76,35 +77,33 @@ def _code_lengths(counts: np.ndarray) -> np.ndarray:
     unseen = singles == 0
     everywhere = np.full(singles.shape, 1 / max(1, unseen.sum()))
     none = level(np.broadcast_to(singles, pairs.shape), pairs == 0, everywhere)
-    one = level(np.broadcast_to(pairs, counts.shape), counts == 0, none)
+    one = level(pairs[last], counts == 0, none[last])
     return -np.log2(level(counts, np.ones(counts.shape, dtype=bool), one))
 
 
-def fit(triples: DataFrame, symbols: int = SYMBOLS) -> LanguageModel:
+def fit(triples: DataFrame) -> LanguageModel:
     """Freeze the counts of ``count_triples`` into code lengths.
 
-    At most 2**24 counts per language reach the driver. The table holds (symbols + 2)**3 numbers per
-    language, whatever the size of the corpus.
+    At most 2**24 counts per language reach the driver. The table holds 256 numbers per language for each
+    pair of bytes that was seen before a third, and for each single byte, whatever the size of the corpus.
     """
     rows = triples.toPandas()
     languages = sorted(rows["lang"].unique())
     keys, n = rows["triple"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    often = np.bincount(keys & 255, weights=n, minlength=256)[:256]
-    often[0] = 0
-    symbol = np.full(256, symbols + 1, dtype=np.int32)
-    best = np.argsort(-often, kind="stable")[:symbols]
-    symbol[best] = np.arange(1, len(best) + 1)
-    symbol[0] = 0
-    size = symbols + 2
-    bits = np.zeros((size**3, len(languages)), dtype=np.float32)
-    places = (symbol[keys >> 16] * size + symbol[keys >> 8 & 255]) * size + symbol[keys & 255]
+    seen = np.unique(keys >> 8)
+    context = np.arange(1 << 16, dtype=np.int32) & 255  # pairs that were never seen count as their last byte
+    context[seen] = 256 + np.arange(len(seen))
+    last = np.concatenate((np.arange(256), seen & 255))
+    bits = np.zeros((len(last) * 256, len(languages)), dtype=np.float32)
+    places = context[keys >> 8].astype(np.int64) * 256 + (keys & 255)
     for k, name in enumerate(languages):
         own = (rows["lang"] == name).to_numpy()
-        counts = np.bincount(places[own], weights=n[own], minlength=size**3).reshape(size, size, size)
-        lengths = _code_lengths(counts)
-        lengths[..., 0] = 0
+        counts = np.bincount(places[own], weights=n[own], minlength=len(bits)).reshape(-1, 256)
+        pairs = np.bincount(keys[own] & 0xFFFF, weights=n[own], minlength=1 << 16).reshape(256, 256)
+        lengths = _code_lengths(counts, last, pairs)
+        lengths[:, 0] = 0
         bits[:, k] = lengths.ravel()
-    return LanguageModel(languages, symbol, size, bits)
+    return LanguageModel(languages, context, 256, bits)
 
 
 def code_bits(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
@@ -113,8 +112,8 @@ def code_bits(model: LanguageModel, texts: list[bytes]) -> np.ndarray:
     ends = np.cumsum([len(t) + 2 for t in texts])
     out, step = np.zeros((len(texts), len(model.languages))), 1 << 20
     for low in range(0, len(data) - 2, step):
-        s = model.symbol[data[low : low + step + 2]]
-        bits = model.bits[(s[:-2] * model.n_symbols + s[1:-1]) * model.n_symbols + s[2:]]
+        s = data[low : low + step + 2].astype(np.int32)
+        bits = model.bits[model.context[s[:-2] << 8 | s[1:-1]] * model.n_symbols + s[2:]]
         first, last = np.searchsorted(ends, [low, low + len(bits) - 1], side="right")
         cuts = np.concatenate(([0], ends[first:last] - low))
         out[first : last + 1] += np.add.reduceat(bits, cuts, axis=0, dtype=np.float64)

@@ -88,6 +88,15 @@ def test_languages_of_unseen_texts(spark):
     assert found[60].lang_pred == found[61].lang_pred == "und"
 
 
+def test_languages_of_a_rare_script_beside_a_latin_majority(spark):
+    latin = " ".join(["".join(map(chr, range(33, 127)))] * 50)
+    names, letters = ["l"] * 6 + ["c1", "c2"] * 6, {"c1": "абвгдежз", "c2": "ийклмноп"}
+    texts = [latin if name == "l" else " ".join(prose(i, 30, letters[name])) for i, name in enumerate(names)]
+    learned = language.fit(language.count_triples(docs(spark, texts, lang=dict(enumerate(names[:12])))))
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs(spark, texts), learned).collect()}
+    assert [found[i] for i in range(18)] == names
+
+
 def test_code_lengths_are_those_of_a_probability(spark):
     model = language.fit(language.count_triples(docs(spark, ["abracadabra alakazam"], lang={0: "m"})))
     shares = np.exp2(-model.bits[:, 0].astype(float)).reshape(-1, model.n_symbols)[:, 1:].sum(axis=1)
