@@ -88,6 +88,14 @@ def words_of(texts: list[bytes], fold_case: bool) -> Words:
     return Words(data, hashes, starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from ``starts[i]`` up to ``ends[i]``, wherever the run stands."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes) + 1)[:-1], out=sums[1:])
+    down = _powers(pow(_BASE, -1, _U64 + 1), len(hashes) + 1)
+    return mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def runs_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Split rows into consecutive runs of at most ``limit`` bytes; a larger row forms its own run."""
     low, total = 0, 0

@@ -157,6 +157,14 @@ def test_shared_passages_stay_in_one_document_and_others_are_untouched(spark):
     assert not any(" ".join(words[i : i + 50]) in left for i in range(11))
 
 
+def test_common_phrases_from_different_documents_are_no_repeat(spark):
+    phrases = [" ".join(prose(300 + i, 12)) for i in range(30)]
+    sources = [f"{' '.join(prose(400 + i, 20))} {phrase} {' '.join(prose(500 + i, 20))}" for i, phrase in enumerate(phrases)]
+    last = docs(spark, [*sources, " ".join(phrases)]).where("doc_id = 30").first().text
+    out = {r.doc_id: r for r in substrings.remove_repeats(docs(spark, [*sources, last])).collect()}
+    assert out[30].text == last and out[30].removed_words == 0
+
+
 def test_licence_expressions():
     assert licenses.evaluate("(MIT OR GPL-3.0-only) AND CC-BY-4.0") == ({"mit", "gpl", "cc-by"}, 0.3)
     assert licenses.evaluate("GPL-2.0-or-later WITH Classpath-exception-2.0") == ({"gpl"}, pytest.approx(0.72))
