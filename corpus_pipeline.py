@@ -17,8 +17,13 @@ from courtside.session import work_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    All documents stay when the labels lack a class, as there is nothing to tell good from bad by.
+    """
     model = quality.learn_quality(docs, read_table(spark, sf_dir, "labels"))
+    if model is None:
+        return docs
     rated = quality.score(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
     return rated.where("predicted = 1").select("row.*")
 

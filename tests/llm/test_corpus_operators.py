@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtside.llm import (
     bit_slices, html_text, language, licenses, mixing, nearest, ngram_join, packing, quality, substrings,
 )
@@ -256,3 +257,9 @@ def test_repeated_ids_count_once(vectors, search):
     table = vectors[1].where("vec_id < 200")
     found, again = (search(t, every=100, k=5).orderBy("query_id", "rank").collect() for t in (table, table.union(table.where("vec_id < 150"))))
     assert len(found) == 10 and [r[:3] for r in again] == [r[:3] for r in found]
+
+
+def test_all_documents_stay_without_labels_of_both_classes(spark, scratch):
+    table = docs(spark, [" ".join(prose(i, 40)) for i in range(20)])
+    table.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, table, scratch).count() == 20
