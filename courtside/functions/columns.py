@@ -21,13 +21,12 @@ def col(c: str | Column) -> Column:
 def normalize_name(c: str | Column) -> Column:
     """Secondary-feed spelling to primary style: ``jean-luc o'hara`` -> ``Jean Luc Ohara``.
 
-    Hyphens become blanks, each blank-separated word is title-cased (first
-    character upper case, the rest lower case, by Unicode rules), then every
-    apostrophe is removed.  Blanks are neither trimmed nor collapsed, so the
-    function is idempotent.
+    Hyphens become blanks, apostrophes go, and each blank-separated word is
+    title-cased (first character upper case, the rest lower case, by Unicode
+    rules), so ``'t-hart`` gives ``T Hart``.  Blanks are neither trimmed nor
+    collapsed, so the function is idempotent.
     """
-    spaced = F.regexp_replace(col(c), "-", " ")
-    return F.regexp_replace(F.initcap(spaced), "'", "")
+    return F.initcap(F.translate(col(c), "-'", " "))
 
 
 def full_name(first: str | Column, last: str | Column) -> Column:

@@ -12,10 +12,10 @@ primary_matches AS (
 secondary_matches AS (
     SELECT tourney_id, tourney_name, date, match_num,
            CAST(winner_id AS VARCHAR) AS winner_id, CAST(loser_id AS VARCHAR) AS loser_id,
-           replace(array_to_string(list_transform(string_split(replace(winner_name, '-', ' '), ' '),
-                   lambda w: upper(w[1]) || lower(w[2:])), ' '), '''', '') AS winner_name,
-           replace(array_to_string(list_transform(string_split(replace(loser_name, '-', ' '), ' '),
-                   lambda w: upper(w[1]) || lower(w[2:])), ' '), '''', '') AS loser_name,
+           array_to_string(list_transform(string_split(replace(replace(winner_name, '-', ' '), '''', ''), ' '),
+                   lambda w: upper(w[1]) || lower(w[2:])), ' ') AS winner_name,
+           array_to_string(list_transform(string_split(replace(replace(loser_name, '-', ' '), '''', ''), ' '),
+                   lambda w: upper(w[1]) || lower(w[2:])), ' ') AS loser_name,
            TRY_CAST(winner_seed AS INTEGER) AS winner_seed, TRY_CAST(loser_seed AS INTEGER) AS loser_seed,
            winner_rank, loser_rank, round, score
     FROM (SELECT *, CASE WHEN tourney_date BETWEEN 10000101 AND 99991231
@@ -25,8 +25,8 @@ secondary_matches AS (
     WHERE date > DATE '1968-03-01'
 ),
 secondary_names AS (
-    SELECT id, replace(array_to_string(list_transform(string_split(replace(player, '-', ' '), ' '),
-               lambda w: upper(w[1]) || lower(w[2:])), ' '), '''', '') AS name,
+    SELECT id, array_to_string(list_transform(string_split(replace(replace(player, '-', ' '), '''', ''), ' '),
+               lambda w: upper(w[1]) || lower(w[2:])), ' ') AS name,
            birthdate, hand, ioc, height
     FROM secondary_registry
 ),
@@ -35,8 +35,8 @@ feed_ids AS (
     FROM (SELECT CAST(winner_id AS VARCHAR) AS secondary_id, winner_name AS raw FROM secondary_feed
           UNION ALL
           SELECT CAST(loser_id AS VARCHAR), loser_name FROM secondary_feed) s,
-         LATERAL (SELECT replace(array_to_string(list_transform(string_split(replace(raw, '-', ' '), ' '),
-                  lambda w: upper(w[1]) || lower(w[2:])), ' '), '''', '') AS name)
+         LATERAL (SELECT array_to_string(list_transform(string_split(replace(replace(raw, '-', ' '), '''', ''), ' '),
+                  lambda w: upper(w[1]) || lower(w[2:])), ' ') AS name)
     WHERE secondary_id IS NOT NULL
     GROUP BY secondary_id
 ),

@@ -17,6 +17,7 @@ def one(spark, expr, value, schema="v string"):
 
 def test_normalize_name(spark):
     assert one(spark, normalize_name("v"), "jean-luc o'hara") == "Jean Luc Ohara"
+    assert one(spark, normalize_name("v"), "'t-hart") == "T Hart"
     assert one(spark, normalize_name("v"), "weñrio-valber") == "Weñrio Valber"
     assert one(spark, normalize_name("v"), None) is None
     once = one(spark, normalize_name("v"), "anna-maria d'arvel  x")
@@ -109,11 +110,7 @@ def test_normalize_name_is_idempotent_and_drops_hyphens_and_apostrophes(spark, n
             assert r["once"] is None
             continue
         assert "-" not in r["once"] and "'" not in r["once"]
-        # Title case comes before apostrophes go, so a word that starts with one ("'a")
-        # loses its capital on the first pass; every other name is stable.
-        words = r["v"].replace("-", " ").split(" ")
-        if not any(w.startswith("'") for w in words):
-            assert r["once"] == r["twice"]
+        assert r["once"] == r["twice"]
 
 
 @settings(max_examples=4, deadline=None)
