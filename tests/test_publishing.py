@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from compare import rows_of_spark
@@ -21,11 +22,10 @@ def some(*names):
     return {name: publishing.REPORTS[name] for name in names}
 
 
-def late_match(spark, root):
-    """Add a file to the feed, so that the next run reads other inputs."""
+def change_feed(root):
+    """Take some matches out of the feed, so that the next run reads other inputs."""
     feed = f"{root}/match_feed.parquet"
-    rows = spark.read.parquet(feed).toPandas()
-    rows.iloc[:-40].to_parquet(feed)
+    pq.write_table(pq.read_table(feed).slice(40), feed)
 
 
 def test_a_stop_between_two_reports_keeps_the_earlier_set(spark, root):
@@ -34,7 +34,7 @@ def test_a_stop_between_two_reports_keeps_the_earlier_set(spark, root):
     first = publishing.refresh(spark, root, two)
     assert publishing.published_set(spark, root) == first
     board = rows_of_spark(publishing.read_report(spark, root, "player_leaderboard"))
-    late_match(spark, root)
+    change_feed(root)
 
     def stopped(spark, root):
         raise KeyboardInterrupt
@@ -56,7 +56,7 @@ def test_inputs_that_change_during_a_run_are_read_again(spark, root):
     def changing(spark, root):
         if changes:
             changes.pop()
-            late_match(spark, root)
+            change_feed(root)
         return publishing.REPORTS["points_schedule"](spark, root)
 
     reports = {"first": publishing.REPORTS["points_schedule"], "second": changing}
