@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import bio, ingest
 from courtside.plans.inputs import MEN_INPUTS, Inputs
-from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks, date_ranks
+from courtside.plans.ranks import CANONICAL_COLUMNS, MenRanks
 from courtside.plans.scoring import MenScoring, curve, fit, mirror, score
 from courtside.session import work_root
 from courtside.sources.tables import (
@@ -94,7 +94,11 @@ def finished_tables(spark: SparkSession, base: str, names: list[str]) -> dict[st
 
 def build(spark: SparkSession, root: str) -> dict[str, str]:
     """Run (or reuse) the men's scored build; returns the stored table paths."""
-    base = output_base(spark, root)
+    return build_tables(spark, output_base(spark, root), MenRanks(spark, root))
+
+
+def build_tables(spark: SparkSession, base: str, ranks: MenRanks) -> dict[str, str]:
+    """Store the build's tables under ``base`` unless they are there; ``ranks`` gives names and ranks."""
     paths = finished_tables(spark, base, MEN_TABLES)
     if paths:
         return paths
@@ -104,20 +108,18 @@ def build(spark: SparkSession, root: str) -> dict[str, str]:
         paths[name] = publish(rows, f"{base}/{name}", partition_by)
         return spark.read.parquet(paths[name])
 
-    ranks = MenRanks(spark, root)
     # The event dates and the (date, name) rank lookups are small and read
     # several times (each side of a match, the as-of inputs), so they are
     # stored once instead of being recomputed from the feeds each time.
     events = store("events", ranks.events)
-    lookup = store("date_ranks", date_ranks(ranks.official, ranks.t.name_rankings, events))
+    lookup = store("date_ranks", ranks.lookup(events))
     canonical = store("canonical_matches", ranks.canonical(events=events, lookup=lookup)) \
         .select(*CANONICAL_COLUMNS)
-    s = MenScoring(spark, root, canonical=canonical)
+    s = MenScoring(canonical)
     rates = store("win_rates", s.rates.coalesce(1))
     coefficients = store("win_curve_fit", fit(rates).coalesce(1))
     points = store("points_curve", curve(rates, coefficients).coalesce(1))
-    registry = bio.merged_registry_of(ranks.t, ranks.xwalk)
-    scored = bio.attach_bio(score(s.results, points), registry, ranks.t.player_notes,
+    scored = bio.attach_bio(score(s.results, points), ranks.registry, ranks.t.player_notes,
                             ranks.t.country_names)
     scored = store("scored", scored.select(*SCORED_COLUMNS), partition_by=["tourney_name"])
     store("stage_row_counts", stage_counts(ranks.t, ranks.xwalk, canonical, scored).coalesce(1))

@@ -3,7 +3,9 @@ registry and feed merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import config
@@ -11,6 +13,9 @@ from courtside.functions.columns import full_name, normalize_name, parse_yyyymmd
 from courtside.operators.numbering import global_row_number
 from courtside.plans.inputs import Inputs
 
+#: How a raw name of the secondary tables is read.
+Spelling = Callable[[str], Column]
+
 MATCH_COLUMNS = ["tourney_id", "tourney_name", "date", "match_num", "winner_id", "loser_id",
                  "winner_name", "loser_name", "winner_seed", "loser_seed", "winner_rank",
                  "loser_rank", "round", "score"]
@@ -28,15 +33,15 @@ def slam_matches(feed: DataFrame) -> DataFrame:
     return slam_rows(feed).select(*MATCH_COLUMNS)
 
 
-def secondary_slam_matches(feed: DataFrame) -> DataFrame:
+def secondary_slam_matches(feed: DataFrame, spelling: Spelling = normalize_name) -> DataFrame:
     """Secondary-layout feed to slam matches: names normalised, text seeds as integers."""
     rows = slam_rows(feed)
     return rows.select(
         "tourney_id", "tourney_name", "date", "match_num",
         F.col("winner_id").cast("string").alias("winner_id"),
         F.col("loser_id").cast("string").alias("loser_id"),
-        normalize_name("winner_name").alias("winner_name"),
-        normalize_name("loser_name").alias("loser_name"),
+        spelling("winner_name").alias("winner_name"),
+        spelling("loser_name").alias("loser_name"),
         F.col("winner_seed").try_cast("int").alias("winner_seed"),
         F.col("loser_seed").try_cast("int").alias("loser_seed"),
         "winner_rank", "loser_rank", "round", "score")
@@ -52,7 +57,7 @@ def primary_names(registry: DataFrame) -> DataFrame:
 
 
 def crosswalk(secondary_feed: DataFrame, secondary_registry: DataFrame,
-              player_registry: DataFrame) -> DataFrame:
+              player_registry: DataFrame, spelling: Spelling = normalize_name) -> DataFrame:
     """Secondary id -> primary id.
 
     Candidates are the distinct non-null secondary ids of the feed (either
@@ -67,13 +72,13 @@ def crosswalk(secondary_feed: DataFrame, secondary_registry: DataFrame,
     """
     feed = secondary_side_ids(secondary_feed)
     from_feed = feed.select(F.col("winner_id").alias("secondary_id"),
-                            normalize_name("winner_name").alias("name")) \
+                            spelling("winner_name").alias("name")) \
         .unionByName(feed.select(F.col("loser_id").alias("secondary_id"),
-                                 normalize_name("loser_name").alias("name"))) \
+                                 spelling("loser_name").alias("name"))) \
         .where(F.col("secondary_id").isNotNull()) \
         .groupBy("secondary_id").agg(F.min("name").alias("feed_name"))
     from_reg = secondary_registry.select(F.col("id").alias("secondary_id"),
-                                         normalize_name("player").alias("reg_name")) \
+                                         spelling("player").alias("reg_name")) \
         .where(F.col("secondary_id").isNotNull())
     ids = from_feed.join(from_reg, "secondary_id", "full") \
         .select("secondary_id", F.coalesce("feed_name", "reg_name").alias("name"))
@@ -104,14 +109,14 @@ def secondary_side_ids(feed: DataFrame) -> DataFrame:
 
 
 def merged_registry(player_registry: DataFrame, secondary_registry: DataFrame,
-                    xwalk: DataFrame) -> DataFrame:
+                    xwalk: DataFrame, spelling: Spelling = normalize_name) -> DataFrame:
     """Primary registry plus the secondary players whose normalised name is new."""
     primary = player_registry.select(
         "player_id", full_name("name_first", "name_last").alias("name"), "dob", "hand", "ioc",
         "height", F.lit("primary").alias("source"))
     known = primary.select("name").where(F.col("name").isNotNull()).distinct()
     sec = secondary_registry.select(F.col("id").alias("secondary_id"),
-                                    normalize_name("player").alias("name"),
+                                    spelling("player").alias("name"),
                                     F.col("birthdate").alias("dob"), "hand", "ioc", "height")
     new = (sec.join(known, "name", "left_anti")
            .join(xwalk.select("secondary_id", "player_id"), "secondary_id", "left")

@@ -8,6 +8,7 @@ from courtside.sources.tables import read_table, table_path
 
 MEN_INPUTS = ["match_feed", "secondary_feed", "player_registry", "secondary_registry",
               "ranking_feed", "name_rankings", "country_names", "player_notes"]
+CURATED_INPUTS = [*MEN_INPUTS, "name_aliases", "snapshot_calendar", "elo_exclusions"]
 WOMEN_INPUTS = ["women_feed", "women_registry", "women_rankings"]
 
 

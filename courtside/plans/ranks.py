@@ -3,12 +3,14 @@ per-side rank precedence, canonical matches and their audits."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import config
 from courtside.functions.columns import (
-    canonical_tournament, parse_mdy, parse_yyyymmdd, round_ordinal, season_of,
+    canonical_tournament, normalize_name, parse_mdy, parse_yyyymmdd, round_ordinal, season_of,
 )
 from courtside.operators.asof import first_on_or_after, latest_on_or_before
 from courtside.operators.numbering import ordered_ids
@@ -117,22 +119,23 @@ def elo_ranks(name_rankings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def resolve_ranks(matches: DataFrame, events: DataFrame, lookup: DataFrame,
-                  keep_feed_ranks: bool = False, carry: list[str] | None = None) -> DataFrame:
+                  keep_feed_ranks: bool = False, carry: list[str] | None = None,
+                  key: str = "date") -> DataFrame:
     """Per side: seed, else feed rank, else snapshot rank, else Elo rank.
 
     ``lookup`` is ``date_ranks`` (or any table of date, name, snap_rank,
     elo_rank with one row per date and name), so no match row is multiplied;
-    each match finds it through its event's start date from ``events``.  With
+    each match finds it through its event's start date from ``events``; a
+    ``lookup`` per event has ``key="tourney_id"`` in place of the date.  With
     ``keep_feed_ranks`` the seed-or-feed ranks are kept as
     ``winner_feed_rank`` and ``loser_feed_rank`` for auditing.
     """
-    out = matches.join(events.select("tourney_id", F.col("date").alias("__event_date")),
-                       "tourney_id", "left")
+    out = matches.join(events.select("tourney_id", F.col(key).alias("__key")), "tourney_id", "left")
     for side in ("winner", "loser"):
-        lk = lookup.select(F.col("date").alias("__event_date"), F.col("name").alias(f"{side}_name"),
+        lk = lookup.select(F.col(key).alias("__key"), F.col("name").alias(f"{side}_name"),
                            F.col("snap_rank").alias(f"__{side}_snap"),
                            F.col("elo_rank").alias(f"__{side}_elo"))
-        out = out.join(lk, ["__event_date", f"{side}_name"], "left")
+        out = out.join(lk, ["__key", f"{side}_name"], "left")
         out = out.withColumn(f"{side}_feed_rank", F.coalesce(f"{side}_seed", f"{side}_rank"))
         out = out.withColumn(f"{side}_rank", F.coalesce(f"{side}_feed_rank", f"__{side}_snap",
                                                          f"__{side}_elo").cast("int"))
@@ -175,19 +178,65 @@ def canonical(resolved: DataFrame, extra: list[str] | None = None, dedupe: bool
 
 
 class MenRanks:
-    """The men's rank-resolution steps over one input folder, built lazily."""
+    """The men's rank-resolution steps over one input folder; each is planned when it is first used."""
+
+    #: Column by which events find their rows in ``lookup``.
+    lookup_key = "date"
+    #: How a raw name of the secondary tables is read.
+    spelling = staticmethod(normalize_name)
 
     def __init__(self, spark: SparkSession, root: str):
         self.t = Inputs(spark, root)
-        t = self.t
-        self.xwalk = ingest.crosswalk(t.secondary_feed, t.secondary_registry, t.player_registry)
-        self.primary = ingest.slam_matches(t.match_feed)
-        self.secondary = ingest.secondary_slam_matches(t.secondary_feed)
-        self.merged = ingest.merged_matches(self.primary, self.secondary, self.xwalk)
-        self.official = official_rankings(t.ranking_feed, t.player_registry)
-        self.events = event_dates(self.merged)
-        self.calendar = snapshot_calendar(self.merged, self.official, self.events)
-        self.date_ranks = date_ranks(self.official, t.name_rankings, self.events)
+
+    @cached_property
+    def secondary_feed(self) -> DataFrame:
+        return self.t.secondary_feed
+
+    @cached_property
+    def secondary_registry(self) -> DataFrame:
+        return self.t.secondary_registry
+
+    @cached_property
+    def xwalk(self) -> DataFrame:
+        return ingest.crosswalk(self.secondary_feed, self.secondary_registry, self.t.player_registry, self.spelling)
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return ingest.merged_registry(self.t.player_registry, self.secondary_registry, self.xwalk, self.spelling)
+
+    @cached_property
+    def primary(self) -> DataFrame:
+        return ingest.slam_matches(self.t.match_feed)
+
+    @cached_property
+    def secondary(self) -> DataFrame:
+        return ingest.secondary_slam_matches(self.secondary_feed, self.spelling)
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        return ingest.merged_matches(self.primary, self.secondary, self.xwalk)
+
+    @cached_property
+    def official(self) -> DataFrame:
+        return official_rankings(self.t.ranking_feed, self.t.player_registry)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """Start dates, straight from the two feeds: they don't depend on who played."""
+        columns = ["tourney_id", "date"]
+        return event_dates(self.primary.select(*columns).unionByName(self.secondary.select(*columns)))
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return snapshot_calendar(self.events, self.official, self.events)
+
+    @cached_property
+    def date_ranks(self) -> DataFrame:
+        return self.lookup(self.events)
+
+    def lookup(self, events: DataFrame) -> DataFrame:
+        """Snapshot and Elo ranks by ``lookup_key`` and name."""
+        return date_ranks(self.official, self.t.name_rankings, events)
 
     @property
     def snapshots(self) -> DataFrame:
@@ -200,17 +249,17 @@ class MenRanks:
         return elo_ranks(self.t.name_rankings, self.events)
 
     def resolved(self, keep_feed_ranks: bool = False) -> DataFrame:
-        return resolve_ranks(self.merged, self.events, self.date_ranks, keep_feed_ranks)
+        return resolve_ranks(self.merged, self.events, self.date_ranks, keep_feed_ranks, key=self.lookup_key)
 
     def canonical(self, extra: list[str] | None = None, events: DataFrame | None = None,
                   lookup: DataFrame | None = None) -> DataFrame:
         """Canonical matches; ``events`` and ``lookup`` may be stored copies of
-        ``self.events`` and ``self.date_ranks``, so they are computed once."""
+        ``self.events`` and ``self.lookup(events)``, so they are computed once."""
         keep = bool(extra)
         events = events if events is not None else self.events
         lookup = lookup if lookup is not None else self.date_ranks
         one = one_per_match(self.merged)
-        return canonical(resolve_ranks(one, events, lookup, keep), extra)
+        return canonical(resolve_ranks(one, events, lookup, keep, key=self.lookup_key), extra)
 
 
 # Jobs ---------------------------------------------------------------------------------------

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from courtside import config
 from courtside.functions.columns import round_bonus
-from courtside.plans.ranks import MenRanks
 
 RESULT_COLUMNS = ["tourney_id", "tourney_name", "date", "match_num", "player_id", "opp_id", "name",
                   "opp_name", "rank", "opp_rank", "round", "round_ord", "score", "result"]
@@ -125,9 +124,7 @@ def score(results: DataFrame, points: DataFrame,
 class MenScoring:
     """Canonical matches -> sides -> curve -> scores for the men's tour."""
 
-    def __init__(self, spark: SparkSession, root: str, canonical: DataFrame | None = None):
-        if canonical is None:
-            canonical = MenRanks(spark, root).canonical()
+    def __init__(self, canonical: DataFrame):
         self.canonical = canonical
         self.results = mirror(self.canonical)
         self.rates = win_rates(self.results)

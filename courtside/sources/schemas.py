@@ -41,6 +41,9 @@ DDL = {
     "women_rankings": _RANKINGS,
     "name_rankings": "source string, rank int, name string, bestRankDate string, country_name string",
     "player_notes": "name string, ioc string, birth_lat double, birth_long double, birth_city string",
+    "name_aliases": "alias string, name string",
+    "snapshot_calendar": "source string, issue_date int, tourney_id string",
+    "elo_exclusions": "name string, country_name string, tourney_id string",
     "country_names": "ioc string, country string, kind string",
     "gazetteer": "place_id bigint, city string, state string, country string, lat double, long double",
 }

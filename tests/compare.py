@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["match_feed", "secondary_feed", "women_feed", "player_registry", "women_registry",
           "secondary_registry", "ranking_feed", "women_rankings", "name_rankings", "player_notes",
-          "country_names", "gazetteer"]
+          "country_names", "gazetteer", "name_aliases", "snapshot_calendar", "elo_exclusions"]
 
 
 def duck(root: str | Path) -> duckdb.DuckDBPyConnection:
