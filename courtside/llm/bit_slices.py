@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import read_table
-from courtside.llm.vectors import search_blocks, usable
+from courtside.llm.exact import best_rows, exact_products, is_large
+from courtside.llm.vectors import Found, Index, Search, search_blocks, usable
 
 K = 20
 QUERY_EVERY = 20
 STEPS = 64
 ROWS_PER_BLOCK = 65_536
-QUERIES_PER_BLOCK = 512
-#: Larger components could overflow 64-bit scores.
-LARGEST = float(1 << 20)
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -92,33 +90,50 @@ class BitSlices:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), count=self.n, bitorder="little"))
 
 
-def top_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int = K, steps: int = STEPS
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best rows of a block for each query, apart from rows with the query's id."""
-    queries, rows = (np.floor(steps * x).astype(np.int64) for x in (queries, rows))
-    index, found = BitSlices(rows), []
-    own = (np.searchsorted(row_ids, query_ids, side).tolist() for side in ("left", "right"))
-    for query_id, query, low, high in zip(query_ids.tolist(), queries, *own, strict=True):
-        chosen = index.top_rows(query, k, range(low, high))
-        found.append((np.full(len(chosen), query_id), row_ids[chosen], rows[chosen] @ query))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
+def index_block(steps: int) -> Index:
+    """How to index a block of rows: bit slices for usual vectors, exact products for very large ones."""
+
+    def index(row_ids: np.ndarray, rows: np.ndarray) -> Search:
+        rows = np.floor(steps * rows)
+        large = is_large(rows)
+        usual_ids, usual, large_ids, huge = row_ids[~large], rows[~large].astype(np.int64), row_ids[large], rows[large]
+        slices = BitSlices(usual) if len(usual) else None
+
+        def exact(query_id: int, query: np.ndarray, ids: np.ndarray, among: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+            other = np.flatnonzero(ids != query_id)
+            scores = exact_products(query[None], among[other])[0]
+            best = best_rows(scores, ids[other], k)
+            return ids[other][best], scores[best]
+
+        def search(query_ids: np.ndarray, queries: np.ndarray, k: int) -> Found:
+            queries, found = np.floor(steps * queries), [(np.zeros(0, np.int64),) * 3]
+            own = (np.searchsorted(usual_ids, query_ids, side).tolist() for side in ("left", "right"))
+            for query_id, query, whole, low, high in zip(query_ids.tolist(), queries, ~is_large(queries), *own, strict=True):
+                if not whole:
+                    hits = [exact(query_id, query, row_ids, rows, k)]
+                else:
+                    hits = [exact(query_id, query, large_ids, huge, k)] if len(huge) else []
+                    if slices:
+                        chosen = slices.top_rows(query.astype(np.int64), k, range(low, high))
+                        hits.append((usual_ids[chosen], usual[chosen] @ query.astype(np.int64)))
+                found += [(np.full(len(ids), query_id), ids, scores) for ids, scores in hits]
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+        return search
+
+    return index
 
 
 def top_products(vectors: DataFrame, every: int = QUERY_EVERY, k: int = K, steps: int = STEPS) -> DataFrame:
     """The ``k`` rows with the largest inner product of floor(steps * component) for each query.
 
     ``vectors`` has vec_id and embedding; ids divisible by ``every`` are the queries. Equal scores go
-    to the smaller id. Vectors that are null or empty, or hold null or non-finite components or ones
-    of 2**20 and more, take no part. Rows that share an id count as one, with their best score. Other
-    columns are left out.
+    to the smaller id. Vectors that are null or empty, or hold null or non-finite components, take no part.
+    Rows that share an id count as one, with their best score. Other columns are left out. A score beyond 64
+    bits raises an error.
     """
-
-    def search(*blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return top_in_block(*blocks, steps=steps)
-
-    vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"), LARGEST))
-    return search_blocks(vectors, every, k, search, "long", ROWS_PER_BLOCK, QUERIES_PER_BLOCK)
+    vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    return search_blocks(vectors, every, k, index_block(steps), "long", ROWS_PER_BLOCK)
 
 
 def top_embedding_products(spark: SparkSession, root: str) -> DataFrame:

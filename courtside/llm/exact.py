@@ -8,15 +8,18 @@ import numpy as np
 SMALL = float(1 << 20)
 
 
+def is_large(vectors: np.ndarray) -> np.ndarray:
+    """Whether sums of a row's products may be inexact in doubles."""
+    return (np.abs(vectors) >= SMALL).any(axis=1) | (vectors.shape[1] > 8192)
+
+
 def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Inner products of all rows of two matrices of whole numbers, given as doubles.
 
     Rows with very large components are multiplied as Python integers. A product that doesn't fit a 64-bit
     integer raises an OverflowError.
     """
-    large_left, large_right = ((np.abs(m) >= SMALL).any(axis=1) for m in (left, right))
-    if left.shape[1] > 8192:
-        large_left[:] = True
+    large_left, large_right = is_large(left), is_large(right)
     if not large_left.any() and not large_right.any():
         return (left @ right.T).astype(np.int64)
     out = np.zeros((len(left), len(right)), dtype=np.int64)
@@ -26,3 +29,11 @@ def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if rows.any() and columns.any():
             out[np.ix_(rows, columns)] = (whole(left[rows]) @ whole(right[columns]).T).astype(np.int64)
     return out
+
+
+def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest scores, ties by id."""
+    if len(scores) > k:
+        near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        return near[np.lexsort((ids[near], -scores[near]))[:k]]
+    return np.lexsort((ids, -scores))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.exact import exact_products
+from courtside.llm.exact import best_rows, exact_products
 from courtside.llm.passing import Visit, stream_past
 from courtside.llm.vectors import matrix, usable
 from courtside.session import work_root
@@ -97,7 +97,7 @@ class Candidates:
         rows = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("embedding")))
         rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                            F.col("embedding").cast("array<double>").alias("embedding"))
-        rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
+        rows = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*").checkpoint()
         size = F.array_max(F.transform("embedding", lambda x: F.abs(x)))
         n, anchors, width, largest = rows.agg(
             F.count("*"), F.count_if(F.col("vec_id") % every == 0), F.max(F.size("embedding")), F.max(size)).first()
@@ -164,14 +164,6 @@ def _chooser(zones: pa.Table, same_label: bool, names: list[str]) -> Visit:
     return visit
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores, ties by id."""
-    if len(scores) > k:
-        near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return near[np.lexsort((ids[near], -scores[near]))[:k]]
-    return np.lexsort((ids, -scores))
-
-
 def _table(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[]] * len(names)
     return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
@@ -185,7 +177,7 @@ def _positives(block: pa.Table, k: int) -> Visit:
         scores = exact_products(matrix(pa.chunked_array([anchors.column("vector")])), vectors)
         for own, label, row in zip(anchors.column("vec_id").to_pylist(), anchors.column("label").to_pylist(), scores):
             same = np.flatnonzero((labels == label) & (ids != own))
-            best = same[_best(row[same], ids[same], k)]
+            best = same[best_rows(row[same], ids[same], k)]
             found += [(own, i, s) for i, s in zip(ids[best].tolist(), row[best].tolist())]
         return _table(found, ["anchor_id", "positive_id", "positive_score"])
 
@@ -209,7 +201,7 @@ def _negatives(block: pa.Table, k: int, percents: tuple[int, int]) -> Visit:
             for positive in positives:
                 low, high = score_window(positive["positive_score"], *percents)
                 fit = other[(row[other] >= low) & (row[other] <= high)]
-                best = fit[_best(row[fit], ids[fit], k)]
+                best = fit[best_rows(row[fit], ids[fit], k)]
                 found += [(own, positive["positive_id"], i, positive["positive_score"], s)
                           for i, s in zip(ids[best].tolist(), row[best].tolist())]
         return _table(found, ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])

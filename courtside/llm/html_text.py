@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-The markup is stripped into lines, one per block element. Lines of menus, headers, footers, forms,
-adverts and the like are left out. The others weigh as much as their text, but lists of links outside
-an article element weigh nothing. The weights are summed over a sliding window: the article begins where
-the sum first surges from nothing and ends where it last dives back. All lines in between belong to it.
+The markup is stripped into lines, one per block element. Lines of menus, footers, adverts and the like are
+left out, unless a form or another wrapper of such a name holds most of the page's text. The others weigh as
+much as their text; lists of links weigh nothing, and paragraphs, headings and all lines in an article element
+always count as dense. The weights are summed over a sliding window: the article begins where the sums first surge to a share of their
+peak, and ends where they last dive below it. All lines in between belong to it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from courtside.llm.batches import read_table, text_runs
 
 #: Lines per window.
 WINDOW = 3
+#: A window is dense from this share of the densest one's characters on, or from this many.
+DENSE_SHARE, DENSE_CHARS = 0.1, 100
+#: Wrappers within each other that can turn out to be content.
+NESTED_WRAPPERS = 8
 _TAG = re.compile(r"<!--|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?")
 #: Elements without article text.
 _ASIDE = frozenset(
@@ -45,15 +50,17 @@ _MARKED = re.compile(
     r"(?:[_-]+(?:bar|body|box|buttons?|container|form|items?|links?|list|posts|section|slot|unit|\d+))*",
     re.IGNORECASE,
 )
+#: Those of them that also serve as wrappers of whole pages.
+_WRAPPERS = re.compile(r".*(?:header|masthead|banner|widget|social|shar(?:e|ing)|notice|promo\w*|toolbar|subscribe)(?:[_-].*)?", re.IGNORECASE)
 #: Such names tell what a layout holds or lacks.
 _LAYOUT = re.compile(r"(?:^|[_-])(?:has|with|without|no)[_-]", re.IGNORECASE)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
-def _marked(attributes: str) -> bool:
-    """Whether an element's names say that it holds no article text."""
+def _marks(attributes: str) -> list[str]:
+    """The names of an element that say that it holds no article text."""
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)).split()
-    return any(_MARKED.fullmatch(name) and not _LAYOUT.search(name) for name in names)
+    return [name for name in names if _MARKED.fullmatch(name) and not _LAYOUT.search(name)]
 
 
 class Line(NamedTuple):
@@ -61,12 +68,16 @@ class Line(NamedTuple):
     weight: int
 
 
-def lines_of(page: str) -> list[Line]:
+def lines_of(page: str, content: frozenset[int] = frozenset()) -> tuple[list[Line], dict[int, int]]:
     """Strip the markup: one line per block that isn't marked as a menu or the like.
 
     A line weighs its characters, or 0 if it is mostly links and neither prose nor in an article element.
+    Prose and lines of articles are always dense. Also gives the characters of each form or wrapper that was left out, by the place
+    where it begins; those that begin at ``content`` are kept.
     """
     lines: list[Line] = []
+    wrappers: dict[int, int] = {}
+    wrapper = -1
     parts: list[str] = []
     linked, in_link, aside, depth, at = 0, False, "", 0, 0
     block, articles, begun = "", 0, False
@@ -76,7 +87,9 @@ def lines_of(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not aside:
             links = 2 * linked > sum(map(len, parts)) and not articles and block not in _PROSE
-            lines.append(Line(text, 0 if links else len(text)))
+            lines.append(Line(text, 0 if links else max(len(text), DENSE_CHARS * (articles > 0 or block in _PROSE))))
+        elif text and wrapper >= 0:
+            wrappers[wrapper] = wrappers.get(wrapper, 0) + sum(map(len, parts)) - linked
         parts.clear()
         linked = 0
 
@@ -110,7 +123,7 @@ def lines_of(page: str) -> list[Line]:
         if name in _RAW and not ends:
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
-        if aside and not ends and (name == "main" or name == "article" and not begun and not _marked(attributes)):
+        if aside and not ends and (name == "main" or name == "article" and not begun and not _marks(attributes)):
             close()  # the element was a wrapper; articles after the first may be comments or teasers
             aside = ""
         if aside:  # until the element that began it ends; a body or article ends a forgotten one
@@ -129,24 +142,40 @@ def lines_of(page: str) -> list[Line]:
             articles = max(0, articles + (-1 if ends else 1))
             begun = begun or name == "article"
         if not ends and name not in _VOID and not attributes.endswith("/") and name not in ("html", "body", "article", "main"):
-            if name in _ASIDE or _marked(attributes):
+            marks = _marks(attributes)
+            if (name in _ASIDE or marks) and start not in content:
                 close()
                 aside, depth = name, 1
+                wraps = (name not in _ASIDE or name in ("form", "header")) and all(map(_WRAPPERS.fullmatch, marks))
+                wrapper = start if wraps else -1
     close()
+    return lines, wrappers
+
+
+def _page_lines(page: str) -> list[Line]:
+    """Lines of the page; a form or marked wrapper with most of its text counts as content."""
+    content: frozenset[int] = frozenset()
+    for _ in range(NESTED_WRAPPERS):
+        lines, wrappers = lines_of(page, content)
+        largest = max(wrappers, key=wrappers.__getitem__, default=-1)
+        total = sum(line.weight for line in lines) + sum(wrappers.values())
+        if 2 * wrappers.get(largest, 0) <= total or wrappers[largest] < DENSE_CHARS:
+            break
+        content |= {largest}
     return lines
 
 
 def main_text(page: str, window: int = WINDOW) -> str:
     """Text between the page's first surge and its last dive."""
-    lines = lines_of(page)
-    window = min(window, len(lines))
-    if not any(line.weight for line in lines):
+    lines = _page_lines(page)
+    weights = np.array([line.weight for line in lines], dtype=np.int64)
+    if not weights.any():
         return ""
-    sums = np.convolve([line.weight for line in lines], np.ones(window, dtype=np.int64), "valid")  # sums[i]: lines i to i + window - 1
-    filled = np.flatnonzero(sums)
-    begin = filled[0] + window - 1 if filled[0] else 0
-    end = filled[-1] + 1 if filled[-1] < len(sums) - 1 else len(lines)
-    return " ".join(line.text for line in lines[begin:end])
+    sums = np.convolve(weights, np.ones(window, dtype=np.int64))  # sums[i]: the window that ends with line i
+    dense = np.flatnonzero(sums >= min(DENSE_CHARS, DENSE_SHARE * sums.max()))
+    heavy = np.flatnonzero(weights)
+    heavy = heavy[(heavy > dense[0] - window) & (heavy <= dense[-1])]
+    return " ".join(line.text for line in lines[heavy[0] : heavy[-1] + 1])
 
 
 def extract(pages: DataFrame) -> DataFrame:

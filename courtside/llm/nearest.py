@@ -15,22 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import read_table
-from courtside.llm.vectors import search_blocks, usable
+from courtside.llm.vectors import Found, Search, search_blocks, usable
 
 K = 5
 QUERY_EVERY = 50
 ROWS_PER_BLOCK = 32_768
-QUERIES_PER_BLOCK = 1024
 #: Rows of a block that are multiplied at once.
 TILE = 4096
 
 
-def _unit(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scale each vector to length one; also its length."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
-    scaled = vectors / largest
-    lengths = np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
-    return scaled / lengths, (lengths * largest)[:, 0]
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Scale each vector to length one."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
 def _quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,33 +37,39 @@ def _quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, scale[:, 0], np.sqrt(((units - numbers * scale) ** 2).sum(axis=1))
 
 
-def nearest_in_block(
-    query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int = K
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` rows of a block with the largest cosine to each query, apart from the query's own row."""
-    (q_units, _), (r_units, _) = _unit(queries), _unit(rows)
-    q8, q_scale, q_error = _quantise(q_units)
-    best: list[list[tuple[float, int]]] = [[] for _ in query_ids]  # (score, -id), the best first
-    floor = np.full(len(query_ids), -np.inf)
+def index_block(row_ids: np.ndarray, rows: np.ndarray) -> Search:
+    """Prepare the int8 tiles of a block of rows; the search finds the rows with the largest cosine to each query,
+    apart from the query's own row."""
+    tiles = []
     for low in range(0, len(row_ids), TILE):
-        ids, units = row_ids[low : low + TILE], r_units[low : low + TILE]
-        r8, r_scale, r_error = _quantise(units)
-        # int8 products of up to 1000 components are exact in float32
-        estimate = (q8.astype(np.float32) @ r8.T.astype(np.float32)) * q_scale[:, None] * r_scale
-        slack = q_error[:, None] + r_error + q_error[:, None] * r_error + 1e-6
-        own = query_ids[:, None] == ids
-        lower = np.where(own, -np.inf, estimate - slack)
-        if len(ids) > k:
-            floor = np.maximum(floor, np.partition(lower, -k, axis=1)[:, -k])
-        near = (estimate + slack >= floor[:, None]) & ~own
-        for i in np.flatnonzero(near.any(axis=1)).tolist():
-            rows_left = np.flatnonzero(near[i])
-            scores = (q_units[i] * units[rows_left]).sum(axis=1)
-            order = np.lexsort((ids[rows_left], -scores))[:k]
-            entries = zip(scores[order].tolist(), (-ids[rows_left[order]]).tolist(), strict=True)
-            best[i] = heapq.nlargest(k, [*best[i], *entries])
-    found = [(q, -r, s) for q, heap in zip(query_ids.tolist(), best, strict=True) for s, r in heap]
-    return tuple(map(np.array, zip(*found, strict=True))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        units = _unit(rows[low : low + TILE])
+        numbers, scale, error = _quantise(units)
+        tiles.append((row_ids[low : low + TILE], units, numbers, scale, error))
+
+    def search(query_ids: np.ndarray, queries: np.ndarray, k: int) -> Found:
+        q_units = _unit(queries)
+        q8, q_scale, q_error = _quantise(q_units)
+        best: list[list[tuple[float, int]]] = [[] for _ in query_ids]  # (score, -id), the best first
+        floor = np.full(len(query_ids), -np.inf)
+        for ids, units, r8, r_scale, r_error in tiles:
+            # int8 products of up to 1000 components are exact in float32
+            estimate = (q8.astype(np.float32) @ r8.T.astype(np.float32)) * q_scale[:, None] * r_scale
+            slack = q_error[:, None] + r_error + q_error[:, None] * r_error + 1e-6
+            own = query_ids[:, None] == ids
+            lower = np.where(own, -np.inf, estimate - slack)
+            if len(ids) > k:
+                floor = np.maximum(floor, np.partition(lower, -k, axis=1)[:, -k])
+            near = (estimate + slack >= floor[:, None]) & ~own
+            for i in np.flatnonzero(near.any(axis=1)).tolist():
+                rows_left = np.flatnonzero(near[i])
+                scores = (q_units[i] * units[rows_left]).sum(axis=1)
+                order = np.lexsort((ids[rows_left], -scores))[:k]
+                entries = zip(scores[order].tolist(), (-ids[rows_left[order]]).tolist(), strict=True)
+                best[i] = heapq.nlargest(k, [*best[i], *entries])
+        found = [(q, -r, s) for q, heap in zip(query_ids.tolist(), best, strict=True) for s, r in heap]
+        return tuple(map(np.array, zip(*found, strict=True))) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+    return search
 
 
 def nearest(vectors: DataFrame, every: int = QUERY_EVERY, k: int = K) -> DataFrame:
@@ -77,7 +80,7 @@ def nearest(vectors: DataFrame, every: int = QUERY_EVERY, k: int = K) -> DataFra
     their best score. Other columns are left out.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).where(F.exists("embedding", lambda x: x != 0))
-    return search_blocks(vectors, every, k, nearest_in_block, "double", ROWS_PER_BLOCK, QUERIES_PER_BLOCK)
+    return search_blocks(vectors, every, k, index_block, "double", ROWS_PER_BLOCK)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,14 @@ merge, whose lengths are powers of two and need no padding either.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Leftover windows that one task merges.
 MERGED_AT_ONCE = 4096
+#: Words, and parts of words, that a process keeps twice at most (about 150 MB in all).
 _CACHED_WORDS = 400_000
 _ID_BYTES = 4
 
@@ -96,23 +100,68 @@ class Packer:
             yield window
 
 
-class WordIds(dict):
-    """Ids of a word, as bytes. Blanks separate tokens, so a text's ids are those of its words in order."""
+class Kept(dict):
+    """A cache of bounded size: once full, it forgets the entries that weren't used since it was last full."""
+
+    def __init__(self, work_out: Callable[[Hashable], bytes]) -> None:
+        self.work_out, self.older = work_out, {}
+
+    def __missing__(self, key: Hashable) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
+        if len(self) >= _CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in the vocabulary: itself if it is printable, else one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(0x100)]
+
+
+class WordIds:
+    """Ids of words, as bytes. Blanks separate tokens, so a text's ids are those of its words in order.
+
+    Words share most of their parts, such as the same letters with another mark behind them. So a new word of
+    Latin letters, digits and marks is split into parts as the vocabulary file says, and only new parts are
+    tokenised. All other words go through the tokenizer as they are.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = out = b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
-        return out
+        with open(path, encoding="utf-8") as file:
+            splitter = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
+        self.split = regex.compile(splitter["pattern"]["Regex"]).findall
+        self.letters = _byte_letters()
+        self.parts, self.words = Kept(self._part), Kept(self._word)
+
+    def _part(self, part: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize("".join([self.letters[b] for b in part.encode()]))
+        return b"".join([t.id.to_bytes(_ID_BYTES, "little") for t in tokens])
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode("utf-8")
+        if max(text) >= "\u0250" or "<|" in text or not text.isprintable():
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return b"".join([i.to_bytes(_ID_BYTES, "little") for i in ids])
+        text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+        return b"".join([self.parts[part] for part in self.split(text)])
 
     def of(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or b"").split()))
+        return b"".join(map(self.words.__getitem__, (text or b"").split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The cache of this Python process; tasks that follow each other in it share what they have learnt."""
+    return WordIds(path)
 
 
 def _rows(windows: Iterable[tuple[int | None, list[Piece]]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -147,7 +196,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, windows: int = O
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer, base = WordIds(tokenizer), Packer(length, windows), TaskContext.get().partitionId() << 32
+        words, packer, base = word_ids(tokenizer), Packer(length, windows), TaskContext.get().partitionId() << 32
         arrow = None
 
         def filled(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[tuple[int, list[Piece]]]:

@@ -12,16 +12,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import held_out, read_table, text_runs
 from courtside.llm.words import words_of
 
 PASSAGE_WORDS = 50
-#: Labelled documents of each class to learn from, and passages of each, evenly spread.
+#: Labelled documents of each class to learn from, with all their passages.
 SAMPLE_PER_CLASS = 1000
-SAMPLE_PASSAGES = 32
+#: Encoded passages of a class, in bytes, after which no further document is taken.
+SAMPLE_BYTES = 64 << 20
 THRESHOLD = 0.7
 HIDDEN = 24
 STEPS = 250
@@ -128,21 +129,25 @@ def train(passages: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: in
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> Attention | None:
     """Learn from up to ``sample`` labelled documents of each class, chosen by a hash of their ids.
 
+    Fewer are taken where their passages fill ``SAMPLE_BYTES``; a document that is taken counts with all of them.
     ``labels`` has doc_id and quality (0 or 1; others are ignored). Returns None if a class is missing.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_runs(batches, "text"):
             passages, first = encode_passages(texts)
-            taken = [np.unique(np.linspace(a, b - 1, SAMPLE_PASSAGES).astype(int)) for a, b in zip(first[:-1], first[1:], strict=True)]
-            bags = pa.array([passages[rows].tobytes() for rows in taken], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), bags], names=["quality", "passages"])
+            bags = pa.array([passages[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("place"), bags], names=["quality", "place", "passages"])
 
     def some(label: int) -> DataFrame:
         return labels.where(F.col("quality") == label).select("doc_id", F.col("quality").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     chosen = F.broadcast(some(0).unionByName(some(1)).dropDuplicates(["doc_id"]))
-    rows = docs.join(chosen, "doc_id").select("quality", "text").mapInArrow(encode, "quality int, passages binary").toPandas()
+    rows = docs.join(chosen, "doc_id").select("quality", F.xxhash64("doc_id").alias("place"), "text")
+    rows = rows.mapInArrow(encode, "quality int, place long, passages binary")
+    before = Window.partitionBy("quality").orderBy("place", "passages").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum(F.length("passages")).over(before), F.lit(0)) < SAMPLE_BYTES
+    rows = rows.withColumn("taken", taken).where("taken").select("quality", "passages").toPandas()
     if rows["quality"].nunique() < 2:
         return None
     rows = rows.sort_values(["quality", "passages"])

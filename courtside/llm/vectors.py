@@ -1,4 +1,4 @@
-"""Blocks of vectors: every query meets every row once, in pairs of blocks of bounded size."""
+"""Blocks of vectors: each block is loaded and indexed once, and all queries are streamed past it."""
 
 from __future__ import annotations
 
@@ -6,15 +6,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+from courtside.llm.passing import Visit, stream_past
 
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: Query ids, their vectors and how many rows to find; gives matching query ids, row ids and scores.
+Search = Callable[[np.ndarray, np.ndarray, int], Found]
+#: Row ids in ascending order and their vectors.
+Index = Callable[[np.ndarray, np.ndarray], Search]
 
-def usable(vector: Column, limit: float = float("inf")) -> Column:
-    """Whether a vector is there and all its components are numbers below ``limit`` in size."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) >= limit))
+
+def usable(vector: Column) -> Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vector.isNotNull() & (F.size(vector) > 0) & ~F.coalesce(bad, F.lit(True))
 
 
@@ -24,55 +31,42 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _best_per_id(query_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best score of each pair of ids."""
-    order = np.lexsort((-scores, row_ids, query_ids))
-    q, r = query_ids[order], row_ids[order]
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (q[1:] != q[:-1]) | (r[1:] != r[:-1])
-    return q[first], r[first], scores[order][first]
-
-
-def search_blocks(
-    rows: DataFrame, every: int, k: int, search: Search, score_type: str, rows_per_block: int, queries_per_block: int
-) -> DataFrame:
+def search_blocks(rows: DataFrame, every: int, k: int, index: Index, score_type: str, rows_per_block: int) -> DataFrame:
     """The ``k`` best rows for each query among all other rows: query_id, rank, vec_id, score.
 
-    ``rows`` has vec_id and embedding; rows whose id is divisible by ``every`` are the queries.
-    ``search`` gets the ids and vectors of a block of queries and a block of rows, and how many of the best
-    rows to find for each query; it returns matching query ids, row ids and scores. Only vectors of equal
-    length meet. Equal scores go to the smaller id. Rows that share an id and a length count as one, with the
-    best score of any of their vectors.
+    ``rows`` has vec_id and embedding; rows whose id is divisible by ``every`` are the queries. ``index`` prepares
+    a block of rows and returns the function that searches it. Only vectors of equal length meet. Equal scores
+    go to the smaller id. Rows that share an id and a length count as one, with the best score of any of their
+    vectors.
     """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("width"))
-    is_query = F.col("vec_id") % every == 0
-    n_rows, n_queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
-    row_blocks, query_blocks = 1 + n_rows // rows_per_block, 1 + n_queries // queries_per_block
-
-    def dealt(own: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
-
-    def copied(other: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
-
-    left = rows.where(is_query).select("*", dealt(query_blocks).alias("query_block"), copied(row_blocks).alias("row_block"))
-    right = rows.select("*", dealt(row_blocks).alias("row_block"), copied(query_blocks).alias("query_block"))
-    keys = ("width", "query_block", "row_block")
+    blocks = 1 + rows.count() // rows_per_block
+    residents = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    visitors = rows.where(F.col("vec_id") % every == 0).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     score_arrow = pa.int64() if score_type == "long" else pa.float64()
 
-    def meet(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if queries.num_rows and block.num_rows:
-            block = block.sort_by("vec_id")
-            query_ids, row_ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-            copies = int(np.unique(row_ids, return_counts=True)[1].max())
-            found = search(query_ids, matrix(queries["embedding"]), row_ids, matrix(block["embedding"]), k * copies)
-            if copies > 1 or len(np.unique(query_ids)) < len(query_ids):
-                found = _best_per_id(*found)
-        types = (pa.int64(), pa.int64(), score_arrow)
-        return pa.table([pa.array(x).cast(t) for x, t in zip(found, types, strict=True)], names=["query_id", "vec_id", "score"])
-
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, f"query_id long, vec_id long, score {score_type}")
+    def settle(block: pa.Table) -> Visit:
+        searches = {}
+        for width in pc.unique(block["width"]).to_pylist():
+            own = block.filter(pc.equal(block["width"], width)).sort_by("vec_id")
+            ids = own["vec_id"].to_numpy()
+            searches[width] = index(ids, matrix(own["embedding"])), int(np.unique(ids, return_counts=True)[1].max())
+
+        def visit(queries: pa.RecordBatch) -> pa.RecordBatch:
+            parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for width in pc.unique(queries.column("width")).to_pylist():
+                if width in searches:
+                    search, copies = searches[width]
+                    asked = pa.Table.from_batches([queries.filter(pc.equal(queries.column("width"), width))])
+                    parts.append(search(asked["vec_id"].to_numpy(), matrix(asked["embedding"]), k * copies))
+            types = (pa.int64(), pa.int64(), score_arrow)
+            columns = [np.concatenate(c) if len(parts) == 1 else np.concatenate(c[1:]) for c in zip(*parts, strict=True)]
+            return pa.record_batch([pa.array(x).cast(t) for x, t in zip(columns, types, strict=True)], names=["query_id", "vec_id", "score"])
+
+        return visit
+
+    found = stream_past(residents, visitors, settle, f"query_id long, vec_id long, score {score_type}")
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

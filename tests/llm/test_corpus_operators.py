@@ -222,6 +222,47 @@ def test_wrappers_named_after_their_layout_keep_the_article(name):
     assert html_text.main_text(plain) == ("" if name == "sidebar" else "Text here")
 
 
+PROSE = [f"Sentence {i} of the article tells the reader something of interest about the subject." for i in range(6)]
+
+
+def divs(*texts):
+    return "".join(f"<div>{t}</div>" for t in texts)
+
+
+@pytest.mark.parametrize("links", [1, 2, 3, 6])
+def test_menus_around_plain_divs_go(links):
+    menu = divs(*[f'<a href="/{i}">Page {i}</a>' for i in range(links)])
+    assert html_text.main_text(menu + divs("Short title", *PROSE) + menu) == " ".join(["Short title", *PROSE])
+
+
+def test_windows_decide_what_stands_far_from_the_article():
+    scraps = divs("Home", "EN", "Login", "Cart", "Top")
+    page = scraps + divs("Title", *PROSE) + scraps
+    assert html_text.main_text(page, window=1) == " ".join(PROSE)
+    found = html_text.main_text(page)
+    assert " ".join(["Title", *PROSE]) in found and "Home" not in found and not found.endswith("Top")
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="elementor-widget-container">', '<section class="page-header">', '<div id="social">'])
+def test_wrappers_of_the_whole_page_are_content(wrapper):
+    end = "</" + wrapper[1:].split()[0].rstrip(">") + ">"
+    page = f'<nav>Menu</nav>{wrapper}<div class="widget">{divs(*PROSE)}</div><div class="ad">Buy</div>{end}<footer>{divs(*PROSE, *PROSE)}</footer>'
+    assert html_text.main_text(page) == " ".join(PROSE)
+
+
+def test_comments_and_small_forms_are_no_content():
+    page = f'{divs(*PROSE[:2])}<form>{divs("Your name")}</form><div id="comments">{divs(*PROSE, *PROSE)}</div>'
+    assert html_text.main_text(page) == " ".join(PROSE[:2])
+    assert html_text.main_text("<header>Site name</header><form>Search</form>") == ""
+
+
+def test_very_long_and_odd_pages(spark):
+    table = spark.createDataFrame([(1, "<p>word word</p>" * 60_000, "x"), (2, None, "x"), (3, "", "x"), (4, "<", "x")], "page_id long, html string, text string")
+    found = {r.page_id: r.text for r in html_text.extract(table).collect()}
+    assert found == {1: " ".join(["word word"] * 60_000), 2: "", 3: "", 4: "<"}
+    assert html_text.extract(table.where("false")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
@@ -263,3 +304,16 @@ def test_all_documents_stay_without_labels_of_both_classes(spark, scratch):
     table = docs(spark, [" ".join(prose(i, 40)) for i in range(20)])
     table.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.keep_good_documents(spark, table, scratch).count() == 20
+
+
+def test_very_large_components_count(spark):
+    rows = [(0, [2.0**22, 1.0]), (1, [2.0**22, 3.0]), (2, [-5.0, 2.0**23]), (3, [0.5, 0.25]), (4, [1.5, -0.5]), (20, [0.25, 0.75])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("clash"))
+    found = [tuple(r) for r in bit_slices.top_products(table, every=20, k=4).orderBy("query_id", "rank").collect()]
+    whole = {i: [int(np.floor(64 * x)) for x in v] for i, v in rows}
+    for query in (0, 20):
+        scores = {i: sum(a * b for a, b in zip(whole[i], whole[query])) for i in whole if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:4]
+        assert [r for r in found if r[0] == query] == [(query, n + 1, i, scores[i]) for n, i in enumerate(best)]
+    for search in (bit_slices.top_products, nearest.nearest):
+        assert search(table.where("false")).count() == 0
