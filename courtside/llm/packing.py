@@ -117,11 +117,10 @@ class Kept(dict):
         return value
 
 
-def _byte_letters() -> list[str]:
+def _byte_letters() -> dict[int, str]:
     """The character that stands for each byte in the vocabulary: itself if it is printable, else one from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(0x100)]
+    return {b: chr(0x100 + i) for i, b in enumerate(b for b in range(0x100) if b not in printable)}
 
 
 class WordIds:
@@ -139,20 +138,25 @@ class WordIds:
         with open(path, encoding="utf-8") as file:
             splitter = json.load(file)["pre_tokenizer"]["pretokenizers"][0]
         self.split = regex.compile(splitter["pattern"]["Regex"]).findall
-        self.letters = _byte_letters()
+        self.letters, self.tokenize = _byte_letters(), self.tokenizer.model.tokenize
+        self.id_bytes = [i.to_bytes(_ID_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.parts, self.words = Kept(self._part), Kept(self._word)
 
     def _part(self, part: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize("".join([self.letters[b] for b in part.encode()]))
-        return b"".join([t.id.to_bytes(_ID_BYTES, "little") for t in tokens])
+        part = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[t.id] for t in self.tokenize(part)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
-        if max(text) >= "\u0250" or "<|" in text or not text.isprintable():
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return b"".join([i.to_bytes(_ID_BYTES, "little") for i in ids])
-        text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-        return b"".join([self.parts[part] for part in self.split(text)])
+        if text.isascii() or max(text) < "\u0250":
+            text = text.lower()
+            if text.isalpha():
+                return self.parts[text]
+            if text[-1] in ".,;:!?" and text[:-1].isalpha():
+                return self.parts[text[:-1]] + self.parts[text[-1]]
+            if text.isprintable() and "<|" not in text:
+                return b"".join([self.parts[part] for part in self.split(text)])
+        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids])
 
     def of(self, text: bytes | None) -> bytes:
         return b"".join(map(self.words.__getitem__, (text or b"").split()))
