@@ -41,8 +41,18 @@ def search_blocks(rows: DataFrame, every: int, k: int, index: Index, score_type:
     """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("width"))
     blocks = 1 + rows.count() // rows_per_block
-    residents = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    visitors = rows.where(F.col("vec_id") % every == 0).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # with fewer blocks than cores, the queries are shared out over copies of each block
+    copies = -(-rows.sparkSession.sparkContext.defaultParallelism // blocks)
+
+    def dealt(own: int, seed: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.col("vec_id")), F.lit(own)).cast("int")
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    residents = rows.select("*", each(copies).alias("copy")).withColumn("block", dealt(blocks, 0) * copies + F.col("copy")).drop("copy")
+    visitors = rows.where(F.col("vec_id") % every == 0).select("*", each(blocks).alias("to"))
+    visitors = visitors.withColumn("block", F.col("to") * copies + dealt(copies, 1)).drop("to")
     score_arrow = pa.int64() if score_type == "long" else pa.float64()
 
     def settle(block: pa.Table) -> Visit:
