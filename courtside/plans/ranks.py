@@ -130,12 +130,12 @@ def resolve_ranks(matches: DataFrame, events: DataFrame, lookup: DataFrame,
     ``keep_feed_ranks`` the seed-or-feed ranks are kept as
     ``winner_feed_rank`` and ``loser_feed_rank`` for auditing.
     """
-    out = matches.join(events.select("tourney_id", F.col(key).alias("__key")), "tourney_id", "left")
+    out = matches.join(events.select("tourney_id", F.col(key).alias(f"__event_{key}")), "tourney_id", "left")
     for side in ("winner", "loser"):
-        lk = lookup.select(F.col(key).alias("__key"), F.col("name").alias(f"{side}_name"),
+        lk = lookup.select(F.col(key).alias(f"__event_{key}"), F.col("name").alias(f"{side}_name"),
                            F.col("snap_rank").alias(f"__{side}_snap"),
                            F.col("elo_rank").alias(f"__{side}_elo"))
-        out = out.join(lk, ["__key", f"{side}_name"], "left")
+        out = out.join(lk, [f"__event_{key}", f"{side}_name"], "left")
         out = out.withColumn(f"{side}_feed_rank", F.coalesce(f"{side}_seed", f"{side}_rank"))
         out = out.withColumn(f"{side}_rank", F.coalesce(f"{side}_feed_rank", f"__{side}_snap",
                                                          f"__{side}_elo").cast("int"))
