@@ -44,6 +44,27 @@ def win_rates(results: DataFrame, max_rank: int = config.MAX_CURVE_RANK) -> Data
             .select(F.col("rank").cast("int").alias("rank"), "wins", "losses", "win_rate"))
 
 
+def rate_moments() -> list[Column]:
+    """Aggregates over rank and win_rate that the least-squares fit needs."""
+    r = F.col("rank").cast("double")
+    s = F.sqrt(r)
+    y = F.col("win_rate")
+    return [F.count(F.lit(1)).alias("n"),
+            F.avg(r).alias("mr"), F.avg(s).alias("ms"), F.avg(y).alias("my"),
+            F.var_pop(r).alias("srr"), F.var_pop(s).alias("sss"),
+            F.covar_pop(r, s).alias("srs"), F.covar_pop(r, y).alias("sry"),
+            F.covar_pop(s, y).alias("ssy")]
+
+
+def solved_rates() -> tuple[Column, Column, Column]:
+    """b0, b1 and b2 from the columns of ``rate_moments``; null with fewer than three points or a singular system."""
+    det = F.col("srr") * F.col("sss") - F.col("srs") * F.col("srs")
+    safe_det = F.when((F.col("n") >= 3) & (det > F.lit(1e-12) * F.col("srr") * F.col("sss")), det)
+    b1 = (F.col("sss") * F.col("sry") - F.col("srs") * F.col("ssy")) / safe_det
+    b2 = (F.col("srr") * F.col("ssy") - F.col("srs") * F.col("sry")) / safe_det
+    return F.col("my") - b1 * F.col("mr") - b2 * F.col("ms"), b1, b2
+
+
 def fit(rates: DataFrame) -> DataFrame:
     """Least squares of win_rate on rank and sqrt(rank), with an intercept.
 
@@ -51,25 +72,10 @@ def fit(rates: DataFrame) -> DataFrame:
     equations of the centred problem are then solved in columns.  With fewer
     than three points, or a singular system, evaluating the row fails.
     """
-    r = F.col("rank").cast("double")
-    s = F.sqrt(r)
-    y = F.col("win_rate")
-    m = rates.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(r).alias("mr"), F.avg(s).alias("ms"), F.avg(y).alias("my"),
-        F.var_pop(r).alias("srr"), F.var_pop(s).alias("sss"),
-        F.covar_pop(r, s).alias("srs"), F.covar_pop(r, y).alias("sry"),
-        F.covar_pop(s, y).alias("ssy"))
-    det = F.col("srr") * F.col("sss") - F.col("srs") * F.col("srs")
-    ok = (F.col("n") >= 3) & (det > F.lit(1e-12) * F.col("srr") * F.col("sss"))
-    safe_det = F.when(ok, det)
-    b1 = (F.col("sss") * F.col("sry") - F.col("srs") * F.col("ssy")) / safe_det
-    b2 = (F.col("srr") * F.col("ssy") - F.col("srs") * F.col("sry")) / safe_det
-    fitted = m.select(
-        F.when(ok, F.col("my") - b1 * F.col("mr") - b2 * F.col("ms")).otherwise(
-            F.raise_error(F.lit("win-rate fit needs at least three distinct ranks"))).alias("b0"),
-        F.when(ok, b1).alias("b1"), F.when(ok, b2).alias("b2"), F.col("n").cast("long").alias("n_ranks"))
-    return fitted
+    b0, b1, b2 = solved_rates()
+    failure = F.raise_error(F.lit("win-rate fit needs at least three distinct ranks"))
+    return rates.agg(*rate_moments()).select(
+        F.coalesce(b0, failure).alias("b0"), b1.alias("b1"), b2.alias("b2"), F.col("n").cast("long").alias("n_ranks"))
 
 
 def fitted_rate(coefficients: DataFrame, rank: Column) -> Column:

@@ -12,14 +12,19 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatchcase
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside import __version__
 
+_HEADERS_AT_ONCE = 16
+
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Where input table ``name`` lives under ``root``.
@@ -52,23 +57,59 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, T.DataType],
-                       glob: str | None = None, with_source: bool = False) -> DataFrame:
+                       glob: str | None = None, with_source: bool = False, standard: bool = False) -> DataFrame:
     """Read CSV files with a header and bind columns by name, not position.
 
     Every column is read as text under the file's own header and then cast
     with ``try_cast``, so a file whose columns come in another order, or that
     lacks some of them, still lands in the right columns (absent ones are
-    null; an absent ``source_file`` is the file name).  Empty fields and
-    ``NA`` are missing; blanks around values are kept (names can end in
-    one).  ``glob`` filters file names (for example ``*_matches_*.csv``);
-    ``with_source`` adds ``source_file``.
+    null).  Files of one folder may differ in their headers: those that share
+    one are read together.  An absent ``source_file`` is the name in the file's
+    ``source_file=<name>`` folder, if it lies in one, and else the file name.
+    Empty fields and ``NA`` are missing; blanks around values are kept (names
+    can end in one).  ``glob`` filters file names (for example
+    ``*_matches_*.csv``); ``with_source`` adds ``source_file``; ``standard``
+    reads fields as RFC 4180 has them, with doubled quotes and line breaks, for
+    which Spark can't split files.
     """
     reader = with_csv_options(spark.read)
+    if standard:
+        reader = reader.option("multiLine", True).option("escape", '"')
+    by_header = files_by_header(spark, path, glob)
+    if len(by_header) > 1:
+        parts = [bind_by_name(reader.csv(files), columns, with_source) for files in by_header.values()]
+        return reduce(DataFrame.unionByName, parts)
     if glob:
         reader = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     return bind_by_name(reader.csv(path), columns, with_source)
 
 
+def files_by_header(spark: SparkSession, path: str, glob: str | None = None) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line, which alone is read of each; empty files are left out."""
+    jvm, fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName()[0] not in "._" and fnmatchcase(file.getName(), glob or "*"):
+            found.append(file)
+
+    def header(file) -> str | None:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            return lines.readLine()
+        finally:
+            lines.close()
+
+    by_header: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, line in zip(found, pool.map(header, found), strict=True):
+            if line:
+                by_header.setdefault(line, []).append(file.toString())
+    return by_header
+
+
 def with_csv_options(reader):
     """Options of every CSV read, batch or stream: a header, all text, ``NA`` and empty
     fields (quoted or not) missing, blanks around values kept."""
@@ -80,7 +121,8 @@ def with_csv_options(reader):
 def bind_by_name(raw: DataFrame, columns: dict[str, T.DataType], with_source: bool = False) -> DataFrame:
     """Select and ``try_cast`` the declared ``columns`` of text columns read under their header.
 
-    Absent columns are null; an absent ``source_file`` is the file name.
+    Absent columns are null; an absent ``source_file`` is the name in the folder ``source_file=<name>``
+    or else the file name.
     """
     present = set(raw.columns)
     cols = []
@@ -89,14 +131,24 @@ def bind_by_name(raw: DataFrame, columns: dict[str, T.DataType], with_source: bo
             c = F.col(f"`{name}`")
             cols.append((c if isinstance(dtype, T.StringType) else c.try_cast(dtype)).alias(name))
         elif name == "source_file":
-            cols.append(F.col("_metadata.file_name").alias(name))
+            cols.append(_source_name().alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     if with_source and "source_file" not in columns:
-        cols.append(F.col("_metadata.file_name").alias("source_file"))
+        cols.append(_source_name().alias("source_file"))
     return raw.select(*cols)
 
 
+def _source_name() -> Column:
+    """Name of the source a row was read from. Paths come with special characters as percent signs and digits,
+    and the values in folder names were stored that way before."""
+    def plain(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("_metadata.file_path", "/source_file=([^/]+)/[^/]*$", 1)
+    return F.when(folder != "", plain(plain(folder))).otherwise(plain(F.col("_metadata.file_name")))
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -105,10 +157,13 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 def code_digest() -> str:
-    """Hash of this library's source, so a changed job never reuses old outputs."""
+    """Hash of this library's source, so a changed job never reuses old outputs.
+
+    The corpus operators take no part, as no stored table depends on them.
+    """
     digest = hashlib.sha256(__version__.encode())
     package = Path(__file__).resolve().parent.parent
-    for source in sorted(package.rglob("*.py")):
+    for source in sorted(p for p in package.rglob("*.py") if p.parent.name != "llm"):
         digest.update(str(source.relative_to(package)).encode())
         digest.update(source.read_bytes())
     return digest.hexdigest()

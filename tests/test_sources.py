@@ -1,10 +1,14 @@
 """CSV inputs: exact round trips against the Parquet copies of the same tables."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from courtside.plans import ingest, players
+from courtside.sources.schemas import columns
+from courtside.sources.seasons import load_season_files
 from courtside.sources import schemas, tables
 from courtside.sources.tables import read_table, table_path
 
@@ -85,3 +89,26 @@ def test_a_table_whose_writer_stopped_halfway_does_not_count(spark, scratch):
     spark.range(3).write.parquet(f"{path}/stopped")
     assert tables.published(spark, path) is None
     assert spark.read.parquet(tables.publish(spark.range(5), path)).count() == 5
+
+
+def test_season_files_with_other_headers_load_together(spark, scratch):
+    # Made-up matches with awkward text.
+    seasons = {
+        "a%20b+1.csv": 'tourney_id,winner_name,minutes,ingested_at\n1990-540," Ann ""A"", B ",90,2020-01-02 03:04:05.678901\n',
+        "matches_1991.csv": 'minutes,score,winner_name,tourney_id\nNA,"6-1\n6-2","",1991-540\n80,NA,"NA",1991-540\n',
+        "empty.csv": "",
+        "source_file=c%3Ad +.csv/part-0.csv": "tourney_id,minutes\n1992-540,70\n",
+    }
+    os.mkdir(f"{scratch}/source_file=c%3Ad +.csv")
+    for name, text in seasons.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    got = load_season_files(spark, scratch)
+    assert got.columns == list(columns("match_feed"))
+    cells = [tuple(r) for r in got.select(
+        "tourney_id", "winner_name", "minutes", "score", "source_file", got.ingested_at.cast("string")).orderBy("tourney_id", "minutes").collect()]
+    assert cells == [
+        ("1990-540", ' Ann "A", B ', 90, None, "a%20b+1.csv", "2020-01-02 03:04:05.678901"),
+        ("1991-540", None, None, "6-1\n6-2", "matches_1991.csv", None),
+        ("1991-540", None, 80, None, "matches_1991.csv", None),
+        ("1992-540", None, 70, None, "c:d +.csv", None)]
