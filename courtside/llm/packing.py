@@ -12,9 +12,12 @@ import json
 import os
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,8 @@ MERGED_AT_ONCE = 4096
 #: Words, and parts of words, that a process keeps twice at most (about 150 MB in all).
 _CACHED_WORDS = 400_000
 _ID_BYTES = 4
+#: Text whose words are looked up together; a longer text is a run of its own.
+_RUN_BYTES = 16 << 20
 
 
 class Piece(NamedTuple):
@@ -100,6 +105,18 @@ class Packer:
             yield window
 
 
+#: A word that is split into its letters and the mark behind them at most.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)[.,;:!?]?$"
+
+
+def _strings(words: pa.Array) -> list[str]:
+    """The items of an array without nulls and blanks; much faster than one by one."""
+    if not len(words):
+        return []
+    whole = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+    return pc.binary_join(whole, " ")[0].as_py().split(" ")
+
+
 class Kept(dict):
     """A cache of bounded size: once full, it forgets the entries that weren't used since it was last full."""
 
@@ -124,11 +141,12 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordIds:
-    """Ids of words, as bytes. Blanks separate tokens, so a text's ids are those of its words in order.
+    """Ids of texts, as bytes. Blanks separate tokens, so a text's ids are those of its words in order.
 
-    Words share most of their parts, such as the same letters with another mark behind them. So a new word of
-    Latin letters, digits and marks is split into parts as the vocabulary file says, and only new parts are
-    tokenised. All other words go through the tokenizer as they are.
+    Each run of texts is reduced to its different words, and those to their different letters, which are then
+    tokenised. That takes less time than to look every word up in a large cache. Other words of Latin letters,
+    digits and marks are split into parts as the vocabulary file says, and all others go through the tokenizer
+    as they are; these are cached.
     """
 
     def __init__(self, path: str) -> None:
@@ -141,25 +159,39 @@ class WordIds:
         self.letters, self.tokenize = _byte_letters(), self.tokenizer.model.tokenize
         self.id_bytes = [i.to_bytes(_ID_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.parts, self.words = Kept(self._part), Kept(self._word)
+        self.marks = {mark: self._part(mark) for mark in ".,;:!?"}
 
     def _part(self, part: str) -> bytes:
         part = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.id_bytes[t.id] for t in self.tokenize(part)])
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        if text.isascii() or max(text) < "\u0250":
-            text = text.lower()
-            if text.isalpha():
-                return self.parts[text]
-            if text[-1] in ".,;:!?" and text[:-1].isalpha():
-                return self.parts[text[:-1]] + self.parts[text[-1]]
+    def _word(self, word: str) -> bytes:
+        if word.isascii() or max(word) < "\u0250":
+            text = word.lower()
             if text.isprintable() and "<|" not in text:
                 return b"".join([self.parts[part] for part in self.split(text)])
-        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids])
-
-    def of(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, (text or b"").split()))
+        return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+
+    def _different(self, words: pa.Array) -> list[bytes]:
+        """The ids of different words. Those of Latin letters, with a mark behind them or none, share their letters."""
+        letters = pc.utf8_lower(pc.struct_field(pc.extract_regex(words, _PLAIN_WORD), "letters")).dictionary_encode()
+        parts = [self._part(part) for part in _strings(letters.dictionary)]
+        own = letters.indices.fill_null(-1).to_numpy().tolist()
+        return [parts[i] + self.marks.get(word[-1], b"") if i >= 0 else self.words[word] if word else b""
+                for i, word in zip(own, _strings(words), strict=True)]
+
+    def of(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each text. Each different word is worked out once, and its ids are then copied to its places."""
+        split = pc.ascii_split_whitespace(pa.array([text or b"" for text in texts], pa.binary()).cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        known = self._different(words.dictionary)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // _ID_BYTES
+        places = words.indices.to_numpy()
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shifts = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+        ids = np.frombuffer(b"".join(known), np.uint32)[np.repeat(shifts, counts) + np.arange(ends[-1])].tobytes()
+        return [ids[low:high] for low, high in pairwise((ends[split.offsets.to_numpy()] * _ID_BYTES).tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -205,13 +237,13 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, windows: int = O
 
         def filled(batch: pa.RecordBatch, texts: list[bytes | None]) -> Iterator[tuple[int, list[Piece]]]:
             nonlocal base
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                ids = words.of(text) + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.of(texts), strict=True):
+                ids += end
                 for window in packer.add(Piece(doc_id, 0, ids, len(ids) // _ID_BYTES)):
                     yield 2 * base, window
                     base += 1
 
-        for batch, texts in text_runs(batches, "text"):
+        for batch, texts in text_runs(batches, "text", _RUN_BYTES):
             arrow = arrow or _arrow_schema(batch.schema.field("doc_id").type)
             yield from _rows(filled(batch, texts), arrow)
         if arrow:

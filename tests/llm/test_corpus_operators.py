@@ -317,3 +317,12 @@ def test_very_large_components_count(spark):
         assert [r for r in found if r[0] == query] == [(query, n + 1, i, scores[i]) for n, i in enumerate(best)]
     for search in (bit_slices.top_products, nearest.nearest):
         assert search(table.where("false")).count() == 0
+
+
+def test_ids_of_unusual_words_are_those_of_the_tokenizer():
+    # Made-up words: marks inside, capitals whose lower case is longer, other scripts, control characters.
+    texts = ["  Été, ÉTÉ été! don't x,y a.b.c. ... ß ẞ İstanbul µ ª \t\n", "Ωmega Ž! 日本語、 naïve... 3,14 $$$ a\x1cb  x y <|endoftext|>", "", " \n "]
+    words = packing.WordIds(packing.vocabulary_path())
+    got = words.of([text.encode() for text in texts] + [None])
+    want = [words.tokenizer.encode(text, add_special_tokens=False).ids for text in texts] + [[]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
