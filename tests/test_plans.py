@@ -1,7 +1,9 @@
 """Plan shape: pushed-down filters, pruned columns, no Python UDFs, no Cartesian products."""
 
+import datetime
+
 from conftest import data_dir
-from courtside.plans import ingest, players, rivalries, timelines
+from courtside.plans import ingest, players, ranks, rivalries, timelines
 
 
 def plan(df) -> str:
@@ -47,3 +49,14 @@ def test_rank_lookups_are_keyed_by_event_date(spark):
     from courtside.plans.ranks import MenRanks
     p = plan(MenRanks(spark, str(data_dir() / "sf0.001")).canonical())
     assert "__event_date" in p and "rangepartitioning" in p
+
+
+def test_lists_are_copied_to_their_events_last(spark):
+    day = datetime.date(2020, 1, 20)
+    official = spark.createDataFrame([(day, "p", 3), (day, "p", 2), (day, "q", 5), (day, None, 1)],
+                                     "ranking_date date, name string, rank int")
+    calendar = spark.createDataFrame([("a", day), ("b", day), ("c", None)], "tourney_id string, snapshot_date date")
+    snapshots = ranks.snapshot_ranks(official, calendar)
+    assert sorted(map(tuple, snapshots.collect())) == [("a", "p", 2), ("a", "q", 5), ("b", "p", 2), ("b", "q", 5)]
+    plan = snapshots._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate")
