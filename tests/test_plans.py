@@ -56,7 +56,12 @@ def test_lists_are_copied_to_their_events_last(spark):
     official = spark.createDataFrame([(day, "p", 3), (day, "p", 2), (day, "q", 5), (day, None, 1)],
                                      "ranking_date date, name string, rank int")
     calendar = spark.createDataFrame([("a", day), ("b", day), ("c", None)], "tourney_id string, snapshot_date date")
-    snapshots = ranks.snapshot_ranks(official, calendar)
+    lists = spark.createDataFrame([("elo", 4, "p", "1/20/2020", "B"), ("elo", 7, "p", "1/20/2020", "A")],
+                                  "source string, rank int, name string, bestRankDate string, country_name string")
+    events = spark.createDataFrame([("a", day), ("b", day)], "tourney_id string, date date")
+    snapshots, elo = ranks.snapshot_ranks(official, calendar), ranks.elo_ranks(lists, events)
     assert sorted(map(tuple, snapshots.collect())) == [("a", "p", 2), ("a", "q", 5), ("b", "p", 2), ("b", "q", 5)]
-    plan = snapshots._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Join Inner") < plan.index("Aggregate")
+    assert sorted(map(tuple, elo.collect())) == [("a", "p", 4, "A"), ("b", "p", 4, "A")]
+    for rows in (snapshots, elo):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join Inner") < plan.index("Aggregate")
