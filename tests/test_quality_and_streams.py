@@ -159,7 +159,22 @@ def test_stream_champions_one_row_per_final(spark, scratch):
     assert got.select("tourney_id").distinct().count() == got.count()
 
 
-def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratch):
+def batches(out):
+    return len(list(Path(out, "table").glob("batch=*")))
+
+
+def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, scratch, monkeypatch):
+    feed = f"{scratch}/feed"
+    small_feed(spark).repartition(3).write.parquet(feed)
+    whole = jobs.ingest_matches(spark, feed, f"{scratch}/whole")
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    by_file = jobs.ingest_matches(spark, feed, f"{scratch}/by_file")
+    assert (batches(f"{scratch}/whole"), batches(f"{scratch}/by_file")) == (1, 3)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, by_file.collect()))
+
+
+def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
     from courtside.plans import players
     from courtside.plans.build import scored_table
     odd = data_dir() / "odd"
