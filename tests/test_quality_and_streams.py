@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from courtside.plans import quality
+from courtside.plans import inputs, quality
 from courtside.streaming import jobs
 
 
@@ -88,7 +88,7 @@ HOUR_APART = """
 import sys
 from datetime import datetime
 from pyspark.sql import functions as F
-from courtside.plans import quality
+from courtside.plans import inputs, quality
 from courtside.session import make_session
 spark = make_session("local[2]", shuffle_partitions=2)
 feed = spark.read.parquet(sys.argv[1]).select(*quality.UPSERT_COLUMNS).limit(1)
@@ -196,6 +196,16 @@ def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratc
     assert rows(got) == rows(expected) == rows(again)
 
 
+def test_stream_points_take_a_backlog_of_both_feeds_in_one_batch(spark, scratch):
+    root = f"{scratch}/tables"
+    for path in (data_dir() / "sf0.001").glob("*.parquet"):
+        parts = 3 if path.stem in ("match_feed", "secondary_feed") else 1
+        if path.stem in inputs.MEN_INPUTS:
+            spark.read.parquet(str(path)).repartition(parts).write.parquet(f"{root}/{path.name}")
+    jobs.player_points_stream(spark, root, f"{scratch}/out")
+    assert len(list(Path(scratch, "out", "table").glob("v*"))) == 1
+
+
 def test_registered_stream_resumes_when_files_arrive_and_build_moves_on(spark, scratch):
     from courtside.plans.build import output_base
     from courtside.plans.ingest import slam_rows
