@@ -173,6 +173,13 @@ def test_stream_takes_a_backlog_of_small_files_in_one_batch(spark, scratch, monk
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, by_file.collect()))
 
 
+def test_stream_champions_take_a_backlog_in_one_batch(spark, scratch):
+    feed = f"{scratch}/feed"
+    small_feed(spark).repartition(3).write.parquet(feed)
+    jobs.record_champions(spark, feed, f"{scratch}/out")
+    assert batches(f"{scratch}/out") == 1
+
+
 def test_stream_points_over_several_batches_equal_the_batch_totals(spark, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
     from courtside.plans import players
