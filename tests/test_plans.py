@@ -3,7 +3,7 @@
 import datetime
 
 from conftest import data_dir
-from courtside.plans import ingest, players, ranks, rivalries, timelines
+from courtside.plans import ingest, players, ranks, rivalries, streaks, timelines
 
 
 def plan(df) -> str:
@@ -65,3 +65,16 @@ def test_lists_are_copied_to_their_events_last(spark):
     for rows in (snapshots, elo):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index("Join Inner") < plan.index("Aggregate")
+
+
+def test_streaks_bring_the_matches_of_a_player_together_once(spark):
+    days = [datetime.date(2020, 1, d) for d in (1, 2, 3, 4)]
+    rows = [("p", None, None, "Open", day, 1, "winner" if points > 0 else "loser", "a", n, points)
+            for n, (day, points) in enumerate(zip(days, (5.0, -1.0, 5.0, 5.0), strict=True))]
+    scored = spark.createDataFrame(rows, "name string, dob date, country string, tourney_name string, date date, round_ord int, "
+                                         "result string, tourney_id string, match_num int, points double")
+    found = streaks.longest_streaks(scored)
+    assert sorted((r["scope"], r["victories"], r["running"]) for r in found.collect()) == [
+        ("All", 1, False), ("All", 2, True), ("Open", 1, False), ("Open", 2, True)]
+    windows = found._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert windows == 2  # the count of defeats, and the places
