@@ -14,7 +14,7 @@ from courtside.plans import publishing
 def root(scratch):
     """A copy of the smallest tables that a test may change."""
     folder = f"{scratch}/tables"
-    shutil.copytree(data_dir() / "sf0.001", folder)
+    shutil.copytree(data_dir() / "sf0.001", folder, copy_function=shutil.copyfile)
     return folder
 
 
