@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from courtside.plans import ingest, players, ranks, rivalries, streaks, timelines
 
@@ -78,3 +80,25 @@ def test_streaks_bring_the_matches_of_a_player_together_once(spark):
         ("All", 1, False), ("All", 2, True), ("Open", 1, False), ("Open", 2, True)]
     windows = found._jdf.queryExecution().optimizedPlan().toString().count("Window [")
     assert windows == 2  # the count of defeats, and the places
+
+
+def test_matches_are_numbered_in_order_with_one_shuffle_of_whole_rows(spark):
+    """Made-up matches; one event lacks an id, and one match is repeated."""
+    first, second = datetime.date(2020, 1, 20), datetime.date(2020, 5, 25)
+    rows = [("b", second, 1, "R16", "p", "q", 4, None), ("b", second, 2, "F", "q", "r", None, None),
+            ("a", second, 7, "R16", "r", "s", None, 9), ("a", second, 7, "R16", "r", "s", None, 9),
+            (None, second, 1, "R16", "p", "r", None, 2), ("c", first, 3, "F", "q", "p", None, None), ("c", first, 1, None, "s", "p", 1, 1)]
+    matches = spark.createDataFrame(rows, "tourney_id string, date date, match_num int, round string, winner_name string, "
+                                          "loser_name string, winner_rank int, loser_rank int")
+    for column, kind in (("tourney_name", "string"), ("score", "string"), ("winner_id", "long"), ("loser_id", "long"),
+                         ("winner_seed", "int"), ("loser_seed", "int")):
+        matches = matches.withColumn(column, F.lit(None).cast(kind))
+    lookup = spark.createDataFrame([(second, "q", 11, 12), (first, "q", None, 5), (second, "r", 13, None)],
+                                   "date date, name string, snap_rank int, elo_rank int")
+    listed = ranks.listed_by_event(matches, ranks.event_dates(matches), lookup)
+    found = ranks.canonical(ranks.resolve_by_event(ranks.one_per_match(matches), listed), dedupe=False, played=matches)
+    got = [(r["tourney_id"], r["match_num"], r["winner_rank"], r["loser_rank"]) for r in found.orderBy("match_seq").collect()]
+    assert got == [("c", 1, 1, 1), ("c", 3, 5, None), (None, 1, None, 2), ("a", 7, 13, 9), ("b", 1, 4, 11), ("b", 2, 11, 13)]
+    wide = [line for line in plan(found).splitlines() if "Exchange" in line]
+    assert sum("REPARTITION_BY_COL" in line and "__event" in line for line in wide) == 1
+    assert not any("rangepartitioning" in line and "match_num" in line for line in wide)
