@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside import config
@@ -39,11 +39,37 @@ def file_counts(feed: DataFrame) -> DataFrame:
 RULES = ["bad_date", "missing_id", "self_match", "bad_round", "duplicate"]
 
 
+#: Rows are told apart by a bit each out of so many when looking for copies.
+_CODES = 1 << 26
+
+
+def mark_repeated(feed: DataFrame) -> DataFrame:
+    """Add ``__repeated``: false only for rows that surely have no copy.
+
+    Rows are counted by a hash, and the hashes found more than once set bits in a bitmap of fixed size, so
+    it can be broadcast and no whole row is shuffled. Different rows may share a bit.
+    """
+    digest = F.xxhash64(*feed.columns)
+
+    def code(c: Column) -> Column:
+        return F.pmod(c, F.lit(_CODES)) + 1
+
+    often = feed.groupBy(digest.alias("__digest")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(code(F.col("__digest")).alias("__c"))
+    bitmaps = (often.groupBy(F.bitmap_bucket_number("__c").alias("__bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("__c")).alias("__bits")))
+    at = F.bitmap_bit_position(code(digest))
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return (feed.withColumn("__bucket", F.bitmap_bucket_number(code(digest))).join(F.broadcast(bitmaps), "__bucket", "left")
+            .select(*feed.columns, F.coalesce(is_set, F.lit(False)).alias("__repeated")))
+
+
 def checked(feed: DataFrame, salts: int | None = None) -> DataFrame:
     """Every feed row, unchanged, with the ``reason`` for its quarantine (null for a valid row).
 
     The reason is the first failing rule: bad_date, missing_id, self_match,
-    bad_round, then duplicate - every exact copy after the first.  Copies
+    bad_round, then duplicate - every exact copy after the first.  Rows that
+    surely have no copy (``mark_repeated``) pass without a shuffle.  Copies
     are counted by grouping on all columns plus a salt (the row's position
     modulo ``salts``, by default the shuffle partition count), so a row
     repeated across a large share of the feed is counted and expanded back in
@@ -56,7 +82,9 @@ def checked(feed: DataFrame, salts: int | None = None) -> DataFrame:
               .when(F.col("winner_id").isNull() | F.col("loser_id").isNull(), F.lit("missing_id"))
               .when(F.col("winner_id") == F.col("loser_id"), F.lit("self_match"))
               .when(~F.coalesce(F.col("round").isin(config.ROUNDS), F.lit(False)), F.lit("bad_round")))
-    salted = feed.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(n)))
+    marked = mark_repeated(feed)
+    single = marked.where(~F.col("__repeated")).select(*cols, reason.alias("reason"))
+    salted = marked.where("__repeated").drop("__repeated").withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(n)))
     grouped = (salted.groupBy(*cols, "__salt").agg(F.count(F.lit(1)).alias("__copies"))
                .withColumn("__first_salt", F.min("__salt").over(Window.partitionBy(*cols)))
                .withColumn("__rule", reason))
@@ -64,7 +92,7 @@ def checked(feed: DataFrame, salts: int | None = None) -> DataFrame:
         *cols, "__rule", "__salt", "__first_salt",
         F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))
     repeat = (F.col("__salt") != F.col("__first_salt")) | (F.col("__copy") > 1)
-    return rows.select(*cols, F.coalesce(F.col("__rule"), F.when(repeat, F.lit("duplicate"))).alias("reason"))
+    return single.unionByName(rows.select(*cols, F.coalesce(F.col("__rule"), F.when(repeat, F.lit("duplicate"))).alias("reason")))
 
 
 def split_checked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -242,3 +242,17 @@ def test_both_outcomes_of_the_feed_check_are_stored_and_add_up_to_the_feed(spark
     assert quarantined.where("reason is null").count() == 0
     assert valid.exceptAll(feed).count() == 0
     assert sorted(quality.validate_match_feed(spark, root).collect()) == sorted(quarantined.collect())
+
+
+def test_feed_rows_without_copies_are_checked_without_a_shuffle(spark):
+    """Made-up rows: 300 different ones, of which number 7 occurs three times and one breaks a rule."""
+    feed = spark.range(300).selectExpr(
+        "cast(id as string) as tourney_id", "cast(id as int) as match_num", "if(id = 9, 0, 20200120) as tourney_date", "id as winner_id",
+        "id + 1 as loser_id", "if(id % 2 = 0, 'F', 'SF') as round", "if(id % 3 = 0, null, 0.5D) as age", "timestamp'2020-02-01' as ingested_at")
+    copies = feed.unionByName(feed.where("match_num = 7")).unionByName(feed.where("match_num = 7"))
+    marked = quality.mark_repeated(copies)
+    assert [r["match_num"] for r in marked.where("__repeated").collect()] == [7, 7, 7]
+    found = quality.checked(copies)
+    assert found.where("reason is null").count() == 299
+    assert sorted((r["match_num"], r["reason"]) for r in found.where("reason is not null").collect()) == [
+        (7, "duplicate"), (7, "duplicate"), (9, "bad_date")]
