@@ -36,7 +36,7 @@ MERGED_AT_ONCE = 4096
 _CACHED_WORDS = 400_000
 _ID_BYTES = 4
 #: Text whose words are looked up together; a longer text is a run of its own.
-_RUN_BYTES = 16 << 20
+_RUN_BYTES = 4 << 20
 
 
 class Piece(NamedTuple):
