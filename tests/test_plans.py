@@ -1,11 +1,13 @@
 """Plan shape: pushed-down filters, pruned columns, no Python UDFs, no Cartesian products."""
 
 import datetime
+import shutil
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from courtside.plans import ingest, players, ranks, rivalries, streaks, timelines
+from courtside.plans import build, ingest, players, ranks, rivalries, scoring, streaks, timelines
+from courtside.sources.tables import published
 
 
 def plan(df) -> str:
@@ -102,3 +104,12 @@ def test_matches_are_numbered_in_order_with_one_shuffle_of_whole_rows(spark):
     wide = [line for line in plan(found).splitlines() if "Exchange" in line]
     assert sum("REPARTITION_BY_COL" in line and "__event" in line for line in wide) == 1
     assert not any("rangepartitioning" in line and "match_num" in line for line in wide)
+
+
+def test_the_points_curve_does_not_wait_for_the_scored_sides(spark, scratch):
+    root = f"{scratch}/tables"
+    shutil.copytree(data_dir() / "sf0.001", root, copy_function=shutil.copyfile)
+    assert scoring.points_curve(spark, root).count() == 100
+    base = build.output_base(spark, root)
+    assert published(spark, f"{base}/points_curve") and not published(spark, f"{base}/scored")
+    assert build.scored_table(spark, root).count() == 2 * build.canonical_table(spark, root).count()
