@@ -113,3 +113,9 @@ def test_the_points_curve_does_not_wait_for_the_scored_sides(spark, scratch):
     base = build.output_base(spark, root)
     assert published(spark, f"{base}/points_curve") and not published(spark, f"{base}/scored")
     assert build.scored_table(spark, root).count() == 2 * build.canonical_table(spark, root).count()
+
+
+def test_running_points_shuffle_the_match_sides_once(spark):
+    scored = build.scored_table(spark, str(data_dir() / "sf0.001"))
+    series = timelines.timeline_sum(scored, ["name"], "points", "total")
+    assert "strategy=broadcast" in series._jdf.queryExecution().optimizedPlan().toString()
