@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from courtside.functions.columns import (
     normalize_name, parse_mdy, parse_yyyymmdd, round_bonus, round_ordinal,
@@ -25,6 +26,12 @@ def test_normalize_name(spark):
     assert one(spark, normalize_name("v"), once) == once
 
 
+def test_feed_dates_are_not_read_by_a_pattern(spark):
+    days = spark.range(1).select(parse_yyyymmdd(F.lit(19680302)).alias("day"), parse_yyyymmdd(F.col("id")).alias("none"))
+    assert "yyyyMMdd" not in days._jdf.queryExecution().analyzed().toString()
+    assert days.collect() == [(dt.date(1968, 3, 2), None)]
+
+
 def test_parse_yyyymmdd(spark):
     assert one(spark, parse_yyyymmdd("v"), 19680302, "v int") == dt.date(1968, 3, 2)
     assert one(spark, parse_yyyymmdd("v"), 19500000, "v int") is None
