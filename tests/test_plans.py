@@ -119,3 +119,9 @@ def test_running_points_shuffle_the_match_sides_once(spark):
     scored = build.scored_table(spark, str(data_dir() / "sf0.001"))
     series = timelines.timeline_sum(scored, ["name"], "points", "total")
     assert "strategy=broadcast" in series._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_women_matches_are_brought_together_by_event_only(spark):
+    from courtside.plans.women import WomenTour
+    p = plan(WomenTour(spark, str(data_dir() / "sf0.001")).canonical())
+    assert not any("Exchange" in line and "orig_id" in line for line in p.splitlines())
