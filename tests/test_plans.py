@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from courtside.plans import build, ingest, players, ranks, rivalries, scoring, streaks, timelines
+from courtside.plans import build, history, ingest, players, ranks, rivalries, scoring, streaks, timelines
 from courtside.sources.tables import published
 
 
@@ -125,3 +125,9 @@ def test_women_matches_are_brought_together_by_event_only(spark):
     from courtside.plans.women import WomenTour
     p = plan(WomenTour(spark, str(data_dir() / "sf0.001")).canonical())
     assert not any("Exchange" in line and "orig_id" in line for line in p.splitlines())
+
+
+def test_points_gained_on_a_date_are_not_joined_to_the_board_again(spark):
+    scored = build.scored_table(spark, str(data_dir() / "sf0.001"))
+    tree = history.boards_by_date(scored)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Join" in line and "<=>" in line for line in tree.splitlines())
