@@ -127,6 +127,18 @@ def test_women_matches_are_brought_together_by_event_only(spark):
     assert not any("Exchange" in line and "orig_id" in line for line in p.splitlines())
 
 
+def test_players_without_a_rank_are_shuffled_to_the_lists_only(spark):
+    matches = spark.createDataFrame([("2000-540", datetime.date(2000, 6, 26), "Ann", "Bea")],
+                                    "tourney_id string, date date, winner_name string, loser_name string").selectExpr(
+        "*", "int(null) winner_seed", "int(null) loser_seed", "int(null) winner_rank", "int(null) loser_rank")
+    lookup = spark.createDataFrame([(datetime.date(2000, 6, 26), "Bea", 7, None)],
+                                   "date date, name string, snap_rank int, elo_rank int")
+    events = spark.createDataFrame([("2000-540", datetime.date(2000, 6, 26))], "tourney_id string, date date")
+    listed = ranks.listed_by_event(matches, events, lookup)
+    assert "RepartitionByExpression" not in listed._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["__event"], r["__listed"]) for r in listed.collect()] == [("2000-540", {"Bea": 7})]
+
+
 def test_points_gained_on_a_date_are_not_joined_to_the_board_again(spark):
     scored = build.scored_table(spark, str(data_dir() / "sf0.001"))
     tree = history.boards_by_date(scored)._jdf.queryExecution().optimizedPlan().toString()
