@@ -143,3 +143,8 @@ def test_points_gained_on_a_date_are_not_joined_to_the_board_again(spark):
     scored = build.scored_table(spark, str(data_dir() / "sf0.001"))
     tree = history.boards_by_date(scored)._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Join" in line and "<=>" in line for line in tree.splitlines())
+
+
+def test_rivalries_read_a_match_from_its_winner_only(spark):
+    p = plan(rivalries.rivalry_table(build.scored_table(spark, str(data_dir() / "sf0.001")), 6))
+    assert "EqualTo(result,winner)" in p
